@@ -91,15 +91,14 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     Jobs that cut lineage, keep streaming progress or stage output write
-    there.  The location comes from ``spark.checkpoint.dir``; the caller (or a
-    test) must set it, because a machine-local folder would not survive the
-    loss of an executor on a cluster.
+    there.  The location is the cluster's ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory); without either, the session's warehouse
+    directory, which is also shared storage on a cluster.  A machine-local
+    folder would not survive the loss of an executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
-        )
+        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_fxsavings_work")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
