@@ -6,13 +6,18 @@ quoted numbers are accepted for numeric fields, and anything else that does
 not fit is classified with a reason instead of failing the whole job.  The
 checks are built-in expressions, so a topic of billions of records decodes in
 the JVM without Python.
+
+The parse and the per-field extraction are each produced by a one-row
+``inline`` generator.  A generator's output is computed once per row and
+filters on it cannot be pushed beneath it, so the optimizer never copies the
+parse into later filters (which would parse every value several times).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reasons a payload cannot be decoded, in the order they are checked.
@@ -27,78 +32,88 @@ _FLOAT_TYPES = ["DOUBLE", "FLOAT"]
 _SPARK_TYPES = {"long": "bigint", "double": "double", "string": "string"}
 
 
-def _field_type(variant: Column, name: str) -> Column:
-    """Variant type name of one top-level field: null when absent, VOID for JSON null."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
-
-
-def _field_value(variant: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(variant, f"$.{name}", _SPARK_TYPES[kind])
+def _materialize(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns computed exactly once per row (behind a generator)."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def _field_ok(variant: Column, name: str, kind: str) -> Column:
-    t = _field_type(variant, name)
+def _type_ok(t: Column, value: Column, kind: str) -> Column:
     absent = t.isNull() | (t == F.lit("VOID"))
     if kind == "string":
         return absent | (t == F.lit("STRING"))
-    converted = _field_value(variant, name, kind)
-    quoted_number = (t == F.lit("STRING")) & converted.isNotNull()
+    quoted_number = (t == F.lit("STRING")) & value.isNotNull()
     if kind == "long":
         return absent | t.isin(_INTEGER_TYPES) | quoted_number
-    return (
-        absent
-        | t.isin(_INTEGER_TYPES + _FLOAT_TYPES)
-        | t.startswith("DECIMAL")
-        | quoted_number
-    )
+    return absent | t.isin(_INTEGER_TYPES + _FLOAT_TYPES) | t.startswith("DECIMAL") | quoted_number
 
 
-def decode_json_object(
-    value: Column,
+def with_json_fields(
+    df: DataFrame,
+    source: str,
     fields: Mapping[str, str],
+    prefix: str,
     required: bool = False,
-) -> Column:
-    """Decode a binary JSON payload against a fixed field list.
+) -> DataFrame:
+    """Decode the binary JSON column ``source`` against a fixed field list.
 
-    Returns a struct with one typed column per field plus:
+    Adds one typed column per field (``{prefix}{name}``) and:
 
-    * ``is_null`` – the payload was null bytes or the JSON literal ``null``;
-      all fields are then null,
-    * ``error`` – null when the payload decodes, otherwise the first reason
-      that applies: ``empty_value``, ``malformed_json`` (not a JSON object
-      and not ``null``), ``unknown_field``, ``bad_type`` and, when
+    * ``{prefix}is_null`` – the payload was null bytes or the JSON literal
+      ``null``; all fields are then null,
+    * ``{prefix}error`` – null when the payload decodes, otherwise the first
+      reason that applies: ``empty_value``, ``malformed_json`` (not a JSON
+      object and not ``null``), ``unknown_field``, ``bad_type`` and, when
       ``required`` is set, ``missing_field`` (a field absent or null).
+
+    Field kinds are ``long``, ``double`` and ``string``.  Strings are kept
+    exactly; numbers may also be given as quoted text.
     """
-    text = value.cast("string")
-    variant = F.try_parse_json(text)
-    top_type = F.schema_of_variant(variant)
-    is_literal_null = F.is_variant_null(variant) & text.rlike(r"^\s*null\s*$")
-    is_object = top_type.startswith("OBJECT") & text.rlike(r"\}\s*$")
+    text, variant = f"{prefix}_text", f"{prefix}_variant"
+    raw = F.col(source)
+    parsed = _materialize(
+        df,
+        {text: raw.cast("string"), variant: F.try_parse_json(raw.cast("string"))},
+    )
+    v, s = F.col(variant), F.col(text)
+    top, keys = f"{prefix}_top", f"{prefix}_keys"
+    extracted = {top: F.schema_of_variant(v)}
+    extracted[keys] = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+    for name, kind in fields.items():
+        extracted[f"{prefix}_t_{name}"] = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+        extracted[f"{prefix}_v_{name}"] = F.try_variant_get(v, f"$.{name}", _SPARK_TYPES[kind])
+    out = _materialize(parsed, extracted)
+
+    is_literal_null = F.is_variant_null(v) & s.rlike(r"^\s*null\s*$")
+    is_object = F.col(top).startswith("OBJECT") & s.rlike(r"\}\s*$")
     known = F.array(*[F.lit(name) for name in fields])
-    unknown = F.size(F.array_except(F.json_object_keys(text), known)) > 0
+    unknown = F.size(F.array_except(F.col(keys), known)) > 0
     types_ok = F.lit(True)
     all_present = F.lit(True)
     for name, kind in fields.items():
-        types_ok = types_ok & _field_ok(variant, name, kind)
-        all_present = all_present & _field_value(variant, name, kind).isNotNull()
-
+        value = F.col(f"{prefix}_v_{name}")
+        types_ok = types_ok & _type_ok(F.col(f"{prefix}_t_{name}"), value, kind)
+        all_present = all_present & value.isNotNull()
     error = (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(F.octet_length(value) == 0, F.lit(EMPTY_VALUE))
+        F.when(raw.isNull(), F.lit(None).cast("string"))
+        .when(F.octet_length(raw) == 0, F.lit(EMPTY_VALUE))
         .when(is_literal_null, F.lit(None).cast("string"))
-        .when(variant.isNull() | ~is_object, F.lit(MALFORMED_JSON))
+        .when(v.isNull() | ~is_object, F.lit(MALFORMED_JSON))
         .when(unknown, F.lit(UNKNOWN_FIELD))
         .when(~types_ok, F.lit(BAD_TYPE))
     )
     if required:
         error = error.when(~all_present, F.lit(MISSING_FIELD))
-
-    is_null = value.isNull() | F.coalesce(is_literal_null, F.lit(False))
+    is_null = raw.isNull() | F.coalesce(is_literal_null, F.lit(False))
     decoded = [
-        F.when(~is_null & is_object, _field_value(variant, name, kind)).alias(name)
+        F.when(~is_null & is_object, F.col(f"{prefix}_v_{name}")).alias(f"{prefix}{name}")
         for name, kind in fields.items()
     ]
-    return F.struct(*decoded, is_null.alias("is_null"), error.alias("error"))
+    helper = [text, variant, top, keys] + [
+        f"{prefix}_{k}_{name}" for name in fields for k in ("t", "v")
+    ]
+    return out.select(
+        "*", *decoded, is_null.alias(f"{prefix}is_null"), error.alias(f"{prefix}error")
+    ).drop(*helper)
 
 
 def encode_json_object(columns: Mapping[str, Column], null_if: Column | None = None) -> Column:

@@ -24,7 +24,7 @@ from fxsavings.config import (
     shared_work_dir,
     table_path,
 )
-from fxsavings.functions.json_codec import decode_json_object, encode_json_object
+from fxsavings.functions.json_codec import encode_json_object, with_json_fields
 from fxsavings.functions.keys import long_from_decimal_text, long_from_key
 from fxsavings.sources.rate_table import (
     RATE_COLUMNS,
@@ -307,7 +307,7 @@ def write_line_records(records: DataFrame, out_path: str, mode: str = "append")
 
 
 def _parsed_lines(lines: DataFrame, key_format: str) -> DataFrame:
-    split = split_lines(lines)
+    split = split_lines(lines).withColumn("_payload", F.encode("value_text", "UTF-8"))
     key_bytes = F.encode("key_text", "UTF-8")
     if key_format == "long":
         key = long_from_key(key_bytes)
@@ -317,17 +317,17 @@ def _parsed_lines(lines: DataFrame, key_format: str) -> DataFrame:
         key_error = F.when(key.isNull(), F.lit("bad_key"))
     else:
         raise ValueError(f"unknown key format {key_format!r}")
-    payload = decode_json_object(F.encode("value_text", "UTF-8"), RECORD_FIELDS)
+    decoded = with_json_fields(split, "_payload", RECORD_FIELDS, prefix="_p_")
     reason = F.when(~F.col("has_comma"), F.lit("no_comma")).otherwise(
-        F.coalesce(key_error, payload.getField("error"))
+        F.coalesce(key_error, F.col("_p_error"))
     )
-    return split.select(
+    return decoded.select(
         "path",
         "line_number",
         "topic",
         "value",
         key.alias("key"),
-        payload.alias("_p"),
+        *[F.col(f"_p_{c}").alias(c) for c in RECORD_FIELDS],
         reason.alias("reason"),
     )
 
@@ -335,7 +335,7 @@ def _parsed_lines(lines: DataFrame, key_format: str) -> DataFrame:
 def parse_lines(lines: DataFrame, key_format: str = "long") -> DataFrame:
     """Typed order or quote records from keyed lines; rejected lines are left out."""
     return _parsed_lines(lines, key_format).where(F.col("reason").isNull()).select(
-        "path", "line_number", "topic", "key", *[F.col(f"_p.{c}").alias(c) for c in RECORD_FIELDS]
+        "path", "line_number", "topic", "key", *RECORD_FIELDS
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxsavings.config import RATE_CHANGELOG, RATE_KEY_FIELDS, RATE_VALUE_FIELDS, table_path
-from fxsavings.functions.json_codec import decode_json_object
+from fxsavings.functions.json_codec import with_json_fields
 from fxsavings.sources.topics import distinct_records, read_topic
 
 DECODED_RATE_COLUMNS = [
@@ -34,31 +34,26 @@ def rate_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_decoded_rate(envelopes: DataFrame) -> DataFrame:
     """Add decoded key and value fields and ``error`` (narrow: no shuffle)."""
-    k = decode_json_object(F.col("key"), RATE_KEY_FIELDS, required=True)
-    v = decode_json_object(F.col("value"), RATE_VALUE_FIELDS, required=True)
+    decoded = with_json_fields(envelopes, "key", RATE_KEY_FIELDS, prefix="_k_", required=True)
+    decoded = with_json_fields(decoded, "value", RATE_VALUE_FIELDS, prefix="_v_", required=True)
     key_error = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
-        .when(F.col("_k.error").isNotNull(), F.concat(F.lit("key_"), F.col("_k.error")))
-        .when(F.col("_k.is_null"), F.lit("null_key"))
+        .when(F.col("_k_error").isNotNull(), F.concat(F.lit("key_"), F.col("_k_error")))
+        .when(F.col("_k_is_null"), F.lit("null_key"))
     )
     value_error = F.when(
-        F.col("_v.error").isNotNull(), F.concat(F.lit("value_"), F.col("_v.error"))
+        F.col("_v_error").isNotNull(), F.concat(F.lit("value_"), F.col("_v_error"))
     )
-    return (
-        envelopes.withColumn("_k", k)
-        .withColumn("_v", v)
-        .withColumn("error", F.coalesce(key_error, value_error))
-        .select(
-            "*",
-            F.col("timestamp").alias("ts"),
-            F.col("_k.FROM_CURRENCY").alias("FROM_CURRENCY"),
-            F.col("_k.TO_CURRENCY").alias("TO_CURRENCY"),
-            F.col("_v.FROM_CURRENCY").alias("value_from"),
-            F.col("_v.TO_CURRENCY").alias("value_to"),
-            F.col("_v.RATE").alias("RATE"),
-            F.col("_v.is_null").alias("is_delete"),
-        )
-        .drop("_k", "_v")
+    return decoded.select(
+        *envelopes.columns,
+        F.coalesce(key_error, value_error).alias("error"),
+        F.col("timestamp").alias("ts"),
+        F.col("_k_FROM_CURRENCY").alias("FROM_CURRENCY"),
+        F.col("_k_TO_CURRENCY").alias("TO_CURRENCY"),
+        F.col("_v_FROM_CURRENCY").alias("value_from"),
+        F.col("_v_TO_CURRENCY").alias("value_to"),
+        F.col("_v_RATE").alias("RATE"),
+        F.col("_v_is_null").alias("is_delete"),
     )
 
 

@@ -21,7 +21,7 @@ from fxsavings.config import (
     RECORD_FIELDS,
     table_path,
 )
-from fxsavings.functions.json_codec import decode_json_object
+from fxsavings.functions.json_codec import with_json_fields
 from fxsavings.functions.keys import key_length_ok, long_from_key
 
 KEY_LENGTH = "key_length"
@@ -40,6 +40,20 @@ DECODED_COLUMNS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than cores over all cores.
+
+    Decoding is the costliest per-record step; an archive stored as one
+    unsplittable file would otherwise decode in a single task.  Inputs that
+    already have enough splits (any large archive) are left untouched, so
+    this costs nothing at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Batch read of a topic archive, projected to the envelope columns.
 
@@ -48,8 +62,8 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     ``startingOffsets`` options (``path`` is then ignored).
     """
     if fmt == "kafka":
-        return spark.read.format("kafka").options(**options).load().select(*ENVELOPE_COLUMNS)
-    return spark.read.format(fmt).options(**options).load(path).select(*ENVELOPE_COLUMNS)
+        return spread(spark.read.format("kafka").options(**options).load().select(*ENVELOPE_COLUMNS))
+    return spread(spark.read.format(fmt).options(**options).load(path).select(*ENVELOPE_COLUMNS))
 
 
 def stream_topic(
@@ -102,18 +116,14 @@ def with_decoded_payload(envelopes: DataFrame) -> DataFrame:
     fields, ``value_is_null`` (null bytes or JSON ``null``) and ``error``,
     the first reason the record cannot be decoded, or null.
     """
-    payload = decode_json_object(F.col("value"), RECORD_FIELDS)
     key_error = F.when(~key_length_ok(F.col("key")), F.lit(KEY_LENGTH))
-    return (
-        envelopes.withColumn("_p", payload)
-        .withColumn("key_long", long_from_key(F.col("key")))
-        .withColumn("error", F.coalesce(key_error, F.col("_p.error")))
-        .withColumn("value_is_null", F.col("_p.is_null"))
-        .select(
-            "*",
-            *[F.col(f"_p.{name}").alias(name) for name in RECORD_FIELDS],
-        )
-        .drop("_p")
+    decoded = with_json_fields(envelopes, "value", RECORD_FIELDS, prefix="_p_")
+    return decoded.select(
+        *envelopes.columns,
+        long_from_key(F.col("key")).alias("key_long"),
+        F.coalesce(key_error, F.col("_p_error")).alias("error"),
+        F.col("_p_is_null").alias("value_is_null"),
+        *[F.col(f"_p_{name}").alias(name) for name in RECORD_FIELDS],
     )
 
 
