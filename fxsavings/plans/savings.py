@@ -496,18 +496,16 @@ def quote_volume_by_currency_hour(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def unconvertible_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joinable quotes that do not convert to euro, with the first reason that applies.
+def classify_unconvertible(quotes: DataFrame, changes: DataFrame, target: str = TARGET_CURRENCY) -> DataFrame:
+    """Joinable quotes (``q_`` columns) that do not convert, with the first reason that applies.
 
     ``null_currency``, ``no_pair`` (no record of the pair at all),
-    ``no_rate_at_time``, ``bad_rate`` or ``null_amount``.
+    ``no_rate_at_time``, ``bad_rate`` or ``null_amount``.  Works on batch and
+    streaming quotes alike; the rate side is a static DataFrame.
     """
-    topics = Topics.load(spark, tables_dir)
-    changes = rate_changes(topics)
-    quotes = quote_side(topics.quotes, distinct=True)
-    looked = convert_quotes_asof(quotes, changes, how="left")
+    looked = convert_quotes_asof(quotes, changes, target, how="left")
     pairs_known = (
-        changes.where(F.col("TO_CURRENCY") == F.lit(TARGET_CURRENCY))
+        changes.where(F.col("TO_CURRENCY") == F.lit(target))
         .select(F.col("FROM_CURRENCY").alias("_pair_from"))
         .distinct()
     )
@@ -532,3 +530,8 @@ def unconvertible_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
 
+
+def unconvertible_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joinable quotes that do not convert to euro, with the first reason that applies."""
+    topics = Topics.load(spark, tables_dir)
+    return classify_unconvertible(quote_side(topics.quotes, distinct=True), rate_changes(topics))
