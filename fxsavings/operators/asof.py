@@ -64,12 +64,14 @@ def asof_lookup(
     target: str,
     how: str = "inner",
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Attach to each event the interval of pair (event currency, ``target``) covering its time.
 
     Adds ``rate_text``, ``rate_valid_from``, ``rate_valid_to``,
-    ``rate_partition`` and ``rate_offset``.  With ``how="left"`` events without
-    an interval are kept with nulls.  Currencies match as exact text.
+    ``rate_partition``, ``rate_offset`` and the interval columns named in
+    ``carry``.  With ``how="left"`` events without an interval are kept with
+    nulls.  Currencies match as exact text.
     """
     iv = intervals.where(F.col("TO_CURRENCY") == F.lit(target)).select(
         F.col("FROM_CURRENCY").alias("_r_currency"),
@@ -78,34 +80,30 @@ def asof_lookup(
         F.col("valid_to").alias("rate_valid_to"),
         F.col("partition").alias("rate_partition"),
         F.col("offset").alias("rate_offset"),
+        *carry,
     )
-    # The last day any interval starts or ends: later events can only fall
-    # into open-ended intervals, so their bucket is clamped to it.
-    last_day_row = iv.select(
-        F.max(
-            F.greatest(
-                _day(F.unix_millis("rate_valid_from")),
-                _day(F.unix_millis(F.coalesce("rate_valid_to", "rate_valid_from"))),
+    # The last day any interval starts or ends, as a scalar subquery: later
+    # events can only fall into open-ended intervals, so their bucket is
+    # clamped to it and open intervals are exploded up to it.
+    last_day = F.coalesce(
+        iv.select(
+            F.max(
+                F.greatest(
+                    _day(F.unix_millis("rate_valid_from")),
+                    _day(F.unix_millis(F.coalesce("rate_valid_to", "rate_valid_from"))),
+                )
             )
-        )
-    ).first()
-    last_day = last_day_row[0] if last_day_row else None
-    if last_day is None:
-        last_day = 0
-    start_day = _day(F.unix_millis("rate_valid_from"))
-    end_day = F.greatest(
-        start_day,
-        F.coalesce(_day(F.unix_millis("rate_valid_to")), F.lit(last_day).cast("long")),
+        ).scalar(),
+        F.lit(0).cast("long"),
     )
+    start_day = _day(F.unix_millis("rate_valid_from"))
+    end_day = F.greatest(start_day, F.coalesce(_day(F.unix_millis("rate_valid_to")), last_day))
     exploded = iv.withColumn("_r_day", F.explode(F.sequence(start_day, end_day)))
-    rows = exploded.count()
-    if rows <= broadcast_row_limit:
+    # Size check: the exploded rows are counted before deciding to broadcast.
+    if exploded.count() <= broadcast_row_limit:
         exploded = F.broadcast(exploded)
 
-    probe = events.withColumn(
-        "_e_day",
-        F.least(_day(F.unix_millis(F.col(event_ts))), F.lit(last_day).cast("long")),
-    )
+    probe = events.withColumn("_e_day", F.least(_day(F.unix_millis(F.col(event_ts))), last_day))
     ts = F.col(event_ts)
     cond = (
         (F.col(event_currency) == F.col("_r_currency"))
@@ -123,6 +121,7 @@ def current_lookup(
     target: str,
     how: str = "inner",
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Attach the current rate of pair (event currency, ``target``) to each event.
 
@@ -134,6 +133,7 @@ def current_lookup(
         F.col("FROM_CURRENCY").alias("_r_currency"),
         F.col("RATE").alias("rate_text"),
         F.col("updated_at").alias("rate_updated_at"),
+        *carry,
     )
     if cur.count() <= broadcast_row_limit:
         cur = F.broadcast(cur)

@@ -91,15 +91,19 @@ def current_rates_of(changes: DataFrame) -> DataFrame:
     ).select("FROM_CURRENCY", "TO_CURRENCY", "RATE", F.col("ts").alias("updated_at"))
 
 
+def _with_parsed_rate(rates: DataFrame) -> DataFrame:
+    """Parse each rate text once, on the (small) rate side: ``rate_num``."""
+    return rates.withColumn("rate_num", money.rate_value(F.col("RATE")))
+
+
 def _with_conversion(looked_up: DataFrame) -> DataFrame:
-    rate = money.rate_value(F.col("rate_text"))
-    reason = F.when(rate.isNull(), F.lit(money.BAD_RATE)).when(
+    reason = F.when(F.col("rate").isNull(), F.lit(money.BAD_RATE)).when(
         F.col("q_amount").isNull(), F.lit(money.NULL_AMOUNT)
     )
     return (
-        looked_up.withColumn("rate", rate)
+        looked_up.withColumnRenamed("rate_num", "rate")
         .withColumn("q_amount_eur", F.col("q_amount") * F.col("rate"))
-        .withColumn("conversion_error", reason)
+        .withColumn("conversion_error", reason.otherwise(F.lit(None).cast("string")))
     )
 
 
@@ -111,9 +115,8 @@ def convert_quotes_asof(
     ``conversion_error`` is ``bad_rate`` or ``null_amount`` for quotes that
     matched a rate but cannot be converted.
     """
-    looked_up = asof_lookup(
-        quotes, rate_intervals(changes), "q_currency", "q_ts", target, how=how
-    )
+    intervals = _with_parsed_rate(rate_intervals(changes))
+    looked_up = asof_lookup(quotes, intervals, "q_currency", "q_ts", target, how=how, carry=("rate_num",))
     return _with_conversion(looked_up)
 
 
@@ -121,7 +124,8 @@ def convert_quotes_current(
     quotes: DataFrame, changes: DataFrame, target: str = TARGET_CURRENCY, how: str = "inner"
 ) -> DataFrame:
     """Quotes with the current rate of their pair, whatever their time."""
-    looked_up = current_lookup(quotes, current_rates_of(changes), "q_currency", target, how=how)
+    current = _with_parsed_rate(current_rates_of(changes))
+    looked_up = current_lookup(quotes, current, "q_currency", target, how=how, carry=("rate_num",))
     return _with_conversion(looked_up)
 
 
