@@ -102,3 +102,17 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_fxsavings_work")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once for several later passes, cutting its lineage.
+
+    Writes a reliable checkpoint into the cluster's checkpoint folder (shared
+    storage, so the result survives the loss of an executor); without one,
+    the rows are persisted in memory and on disk and can be recomputed.
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxsavings.config import JOIN_WINDOW_MS, RECORD_FIELDS
+from fxsavings.config import JOIN_WINDOW_MS, RECORD_FIELDS, materialize
 from fxsavings.functions.json_codec import encode_json_object
 from fxsavings.functions.keys import is_digit_text_key, key_from_long, key_length_ok, long_from_key
 from fxsavings.sources.rate_changelog import rate_changelog
@@ -198,7 +198,7 @@ def heavy_hitter_keys(
     """
     records = distinct_records(quote_events(spark, tables_dir)).where(F.col("key").isNotNull())
     per_key = records.groupBy("key").agg(F.count(F.lit(1)).alias("est_count"))
-    per_key = per_key.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else per_key.cache()
+    per_key = materialize(per_key)
     total = per_key.agg(F.sum("est_count")).first()[0] or 0
     return per_key.where(F.col("est_count") >= F.lit(min_share * total)).select(
         "key", "est_count", (F.col("est_count") / F.lit(float(total) if total else 1.0)).alias("share")

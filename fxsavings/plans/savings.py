@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsavings.config import JOIN_WINDOW_MS, SAVING_TYPE, TARGET_CURRENCY
+from fxsavings.config import JOIN_WINDOW_MS, SAVING_TYPE, TARGET_CURRENCY, materialize
 from fxsavings.functions.money import round_saving
 from fxsavings.operators.band_join import band_join
 from fxsavings.plans.common import (
@@ -535,3 +535,61 @@ def unconvertible_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joinable quotes that do not convert to euro, with the first reason that applies."""
     topics = Topics.load(spark, tables_dir)
     return classify_unconvertible(quote_side(topics.quotes, distinct=True), rate_changes(topics))
+
+
+def saving_outliers(pairs: DataFrame, min_pairs: int = 20, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
+    """Flag savings far from the typical saving of their quote provider and quote currency.
+
+    Robust score per group (quote providerCode, quote currency): the modified
+    z-score ``0.6745 * (saving - median) / MAD``, with median and median
+    absolute deviation from ``percentile_approx``.  A row is an outlier when
+    its group has at least ``min_pairs`` pairs, a non-zero MAD and
+    ``|score| > threshold``.  Group statistics are two partial aggregations
+    (a hot group costs one row per input split) joined back by group key.
+    """
+    group = ["q_providerCode", "q_currency"]
+    saving = F.col("savingAmount").cast("double")
+    pairs = materialize(pairs)
+
+    def attach(rows: DataFrame, stats: DataFrame) -> DataFrame:
+        renamed = stats.select(*[F.col(c).alias(f"_g_{c}") for c in group], *[c for c in stats.columns if c not in group])
+        cond = F.lit(True)
+        for c in group:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        return rows.join(renamed, cond).drop(*[f"_g_{c}" for c in group])
+
+    medians = pairs.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("group_pairs"),
+        F.percentile_approx(saving, 0.5, accuracy).alias("median_saving"),
+    )
+    with_median = attach(pairs, medians)
+    mads = with_median.groupBy(*group).agg(
+        F.percentile_approx(F.abs(saving - F.col("median_saving")), 0.5, accuracy).alias("mad_saving")
+    )
+    scored = attach(with_median, mads)
+    score = F.when(
+        F.col("mad_saving") > 0,
+        F.lit(0.6745) * (saving - F.col("median_saving")) / F.col("mad_saving"),
+    )
+    return scored.select(
+        F.col("o_partition").alias("order_partition"),
+        F.col("o_offset").alias("order_offset"),
+        F.col("q_partition").alias("quote_partition"),
+        F.col("q_offset").alias("quote_offset"),
+        "key",
+        F.col("q_providerCode").alias("quote_providerCode"),
+        F.col("q_currency").alias("quote_currency"),
+        "savingAmount",
+        "group_pairs",
+        "median_saving",
+        "mad_saving",
+        score.alias("robust_z"),
+        (
+            (F.col("group_pairs") >= min_pairs) & score.isNotNull() & (F.abs(score) > threshold)
+        ).alias("is_outlier"),
+    )
+
+
+def saving_outlier_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every savings pair scored against its quote provider and currency, outliers flagged."""
+    return saving_outliers(savings_pairs(Topics.load(spark, tables_dir)))
