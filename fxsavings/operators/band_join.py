@@ -45,9 +45,11 @@ def band_join(
 ) -> DataFrame:
     """Band join of ``left`` and ``right``; column names must not overlap.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``.  For an inner join
-    the left side is exploded over buckets; for semi and anti joins the right
-    side is, so each left row is probed exactly once.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  For inner
+    and left joins the left side is exploded over buckets; for semi and anti
+    joins the right side is, so each left row is probed exactly once.  A left
+    join returns, besides the matches, one null-padded row per unmatched
+    bucket copy of a left row; callers aggregate per left record.
 
     ``distinct_left`` / ``distinct_right`` drop identical rows (archive copies
     of one record) after the rows are hash partitioned on (key, bucket),
@@ -57,7 +59,7 @@ def band_join(
         raise ValueError("lower_ms must not exceed upper_ms")
     width = bucket_ms or max(upper_ms - lower_ms, 1)
     lms, rms = F.col(left_ms), F.col(right_ms)
-    if how == "inner":
+    if how in ("inner", "left"):
         lb = F.explode(
             F.sequence(_bucket(lms + F.lit(lower_ms), width), _bucket(lms + F.lit(upper_ms), width))
         )
@@ -83,6 +85,6 @@ def band_join(
         & (diff <= F.lit(upper_ms))
     )
     joined = lhs.join(rhs, cond, how)
-    if how == "inner":
+    if how in ("inner", "left"):
         return joined.drop(_L_BUCKET, _R_BUCKET)
     return joined.drop(_L_BUCKET)

@@ -399,32 +399,14 @@ def unmatched_orders(spark: SparkSession, tables_dir: str, window_ms: int = JOIN
     """Joinable orders without any saving, with ``no_quote`` or ``no_rate``.
 
     ``no_quote``: no joinable quote of the key within the window at all;
-    ``no_rate``: quotes are there but none gives a saving.
+    ``no_rate``: quotes are there but none gives a saving.  One band join of
+    the orders against every joinable quote (converted where a rate exists),
+    then one aggregation per order record.
     """
     topics = Topics.load(spark, tables_dir)
-    orders = order_side(topics.orders, distinct=True)
-    matched = savings_pairs(topics, window_ms).select("o_partition", "o_offset").distinct()
-    unmatched = orders.join(matched, ["o_partition", "o_offset"], "left_anti")
-    all_quotes = quote_side(topics.quotes).select("q_key", "q_ms")
-    with_any = unmatched.join(
-        _band_semi(unmatched, all_quotes, window_ms).select("o_partition", "o_offset").withColumn("_has", F.lit(True)),
-        ["o_partition", "o_offset"],
-        "left",
-    )
-    return with_any.select(
-        F.col("o_partition").alias("partition"),
-        F.col("o_offset").alias("offset"),
-        F.col("o_ts").alias("ts"),
-        "key",
-        F.col("o_orderId").alias("orderId"),
-        F.col("o_providerCode").alias("providerCode"),
-        F.when(F.col("_has"), F.lit("no_rate")).otherwise(F.lit("no_quote")).alias("reason"),
-    )
-
-
-def _band_semi(orders: DataFrame, quotes: DataFrame, window_ms: int) -> DataFrame:
-    return band_join(
-        orders,
+    quotes = convert_quotes_asof(quote_side(topics.quotes), rate_changes(topics), how="left")
+    pairs = band_join(
+        order_side(topics.orders),
         quotes,
         left_key="key",
         right_key="q_key",
@@ -433,7 +415,33 @@ def _band_semi(orders: DataFrame, quotes: DataFrame, window_ms: int) -> DataFram
         lower_ms=-window_ms,
         upper_ms=window_ms,
         bucket_ms=2 * window_ms,
-        how="left_semi",
+        how="left",
+        distinct_left=True,
+        distinct_right=True,
+    )
+    saving = F.col("o_amount") - F.col("q_amount_eur")
+    gives_saving = (
+        F.col("rate_text").isNotNull()
+        & F.col("conversion_error").isNull()
+        & F.col("o_amount").isNotNull()
+        & round_saving(saving).isNotNull()
+    )
+    per_order = pairs.groupBy("o_partition", "o_offset").agg(
+        F.any_value("o_ts").alias("ts"),
+        F.any_value("key").alias("key"),
+        F.any_value("o_orderId").alias("orderId"),
+        F.any_value("o_providerCode").alias("providerCode"),
+        F.count("q_key").alias("quotes_in_window"),
+        F.count(F.when(gives_saving, 1)).alias("savings"),
+    )
+    return per_order.where(F.col("savings") == 0).select(
+        F.col("o_partition").alias("partition"),
+        F.col("o_offset").alias("offset"),
+        "ts",
+        "key",
+        "orderId",
+        "providerCode",
+        F.when(F.col("quotes_in_window") > 0, F.lit("no_rate")).otherwise(F.lit("no_quote")).alias("reason"),
     )
 
 
