@@ -260,7 +260,7 @@ def topic_of_file(path) -> object:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines split at their first comma; ``has_comma`` marks the valid ones."""
-    distinct = lines.dropDuplicates(["path", "line_number"])
+    distinct = lines.select("path", "line_number", "value").distinct()
     pos = F.instr(F.col("value"), ",")
     return distinct.select(
         "path",

@@ -91,22 +91,19 @@ def quote_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_records(envelopes: DataFrame) -> DataFrame:
-    """One row per distinct (topic, partition, offset); copies are identical.
+    """One row per distinct (topic, partition, offset).
 
-    The aggregation is partial before the shuffle, so copies inside one input
-    split never cross the network.
+    Rows sharing (topic, partition, offset) are byte-identical copies, so a
+    whole-row ``distinct`` is the same as keeping one row per identity.  It
+    runs as a hash aggregate keyed by the row (no sort), partial before the
+    shuffle, so copies inside one input split never cross the network.
     """
-    return envelopes.dropDuplicates(["topic", "partition", "offset"])
+    return envelopes.distinct()
 
 
 def record_copies(envelopes: DataFrame) -> DataFrame:
     """One row per distinct record, with how many rows the archive holds for it."""
-    others = [c for c in ENVELOPE_COLUMNS if c not in ("topic", "partition", "offset")]
-    return (
-        envelopes.groupBy("topic", "partition", "offset")
-        .agg(*[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
-        .select(*ENVELOPE_COLUMNS, "copies")
-    )
+    return envelopes.groupBy(*ENVELOPE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def with_decoded_payload(envelopes: DataFrame) -> DataFrame:
