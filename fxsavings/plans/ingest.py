@@ -29,7 +29,6 @@ from fxsavings.functions.keys import long_from_decimal_text, long_from_key
 from fxsavings.sources.rate_table import (
     RATE_COLUMNS,
     Cursor,
-    CursorStore,
     captured_rows,
     newest_row_per_pair,
     next_cursor,
@@ -136,58 +135,60 @@ def rate_ingestion(
 class RateCapture:
     """Repeated capture polls of the rate table that survive stops.
 
-    State lives under ``state_dir`` (a shared folder): the cursor, the index
-    of the next poll, one folder of captured rows per poll and the rate
-    topic fed by the polls.
+    State lives under ``state_dir`` (a shared folder): one small JSON file
+    with the cursor and the number of the next poll, one folder of captured
+    rows per poll and the rate topic fed by the polls.  The state file is
+    replaced only after a poll's rows and records are written, so a stop in
+    between repeats that poll, which overwrites its own folders.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.cursor = CursorStore(spark, f"{self.state_dir}/cursor")
-        self.progress_path = f"{self.state_dir}/progress"
+        self.state_path = f"{self.state_dir}/state"
         self.captured_path = f"{self.state_dir}/captured"
         self.changelog_path = f"{self.state_dir}/changelog"
 
-    def next_poll(self) -> int:
+    def load_state(self) -> tuple[int, Cursor | None]:
         try:
-            rows = self.spark.read.text(self.progress_path).collect()
+            rows = self.spark.read.text(self.state_path).collect()
         except AnalysisException:
-            return 1
+            return 1, None
         text = "".join(r.value for r in rows).strip()
-        return int(json.loads(text)["next_poll"]) if text else 1
-
-    def _save_progress(self, next_poll: int) -> None:
-        self.spark.createDataFrame([(json.dumps({"next_poll": next_poll}),)], "value string").coalesce(
-            1
-        ).write.mode("overwrite").text(self.progress_path)
-
-    def poll(self, table: DataFrame, number: int, upper: dt.datetime | None) -> int:
-        """Capture one poll: write rows and changelog records, then save the cursor."""
-        cursor = self.cursor.load()
-        rows = captured_rows(table, cursor, upper).withColumn("poll", F.lit(number))
-        rows = rows.persist()
+        if not text:
+            return 1, None
+        state = json.loads(text)
+        cursor = Cursor.from_json(json.dumps(state["cursor"])) if state["cursor"] else None
+        return int(state["next_poll"]), cursor
+
+    def _save_state(self, next_poll: int, cursor: Cursor | None) -> None:
+        payload = json.dumps(
+            {"next_poll": next_poll, "cursor": json.loads(cursor.to_json()) if cursor else None}
+        )
+        self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(
+            self.state_path
+        )
+
+    def poll(self, table: DataFrame, number: int, upper: dt.datetime | None, cursor: Cursor | None) -> Cursor | None:
+        """Capture one poll: write rows and changelog records, then save the state."""
+        rows = captured_rows(table, cursor, upper).persist()
         try:
-            count = rows.count()
-            poll_dir = f"{self.captured_path}/poll={number}"
-            rows.drop("poll").write.mode("overwrite").parquet(poll_dir)
+            nxt = next_cursor(rows) or cursor
+            rows.write.mode("overwrite").parquet(f"{self.captured_path}/poll={number}")
             write_changelog(changelog_records(rows), f"{self.changelog_path}/poll={number}", "overwrite")
-            nxt = next_cursor(rows)
         finally:
             rows.unpersist()
-        if nxt is not None:
-            self.cursor.save(nxt)
-        self._save_progress(number + 1)
-        return count
+        self._save_state(number + 1, nxt)
+        return nxt
 
     def run(self, table: DataFrame, bounds: list[dt.datetime | None], max_polls: int | None = None) -> int:
         """Run the polls not yet done (resuming after a stop); returns how many ran."""
+        first, cursor = self.load_state()
         done = 0
-        first = self.next_poll()
         for number in range(first, len(bounds) + 1):
             if max_polls is not None and done >= max_polls:
                 break
-            self.poll(table, number, bounds[number - 1])
+            cursor = self.poll(table, number, bounds[number - 1], cursor)
             done += 1
         return done
 
