@@ -221,21 +221,29 @@ def savings_with_pair_time(pairs: DataFrame) -> DataFrame:
 
 
 def latest_saving_per_key(rows: DataFrame) -> DataFrame:
-    """The row with the greatest (pair_ts, quote record, order record) per key."""
+    """The row with the greatest (pair_ts, quote record, order record) per key.
+
+    Keeps the record identities beside the saving, so the table can take
+    further batches by the same rule (see ``outputs.merge_latest``).
+    """
     order = F.struct(
         "pair_ts", "quote_partition", "quote_offset", "order_partition", "order_offset"
     )
+    kept = ["orderId", "providerCode", "savingAmount", "pair_ts",
+            "quote_partition", "quote_offset", "order_partition", "order_offset"]
     return (
         rows.groupBy("key")
-        .agg(F.max_by(F.struct("orderId", "providerCode", "savingAmount", "pair_ts"), order).alias("w"))
-        .select("key", "w.orderId", "w.providerCode", "w.savingAmount", "w.pair_ts")
+        .agg(F.max_by(F.struct(*kept), order).alias("w"))
+        .select("key", *[F.col(f"w.{c}").alias(c) for c in kept])
     )
 
 
 def savings_latest_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest saving per order key, as a consumer of the keyed output holds it."""
     pairs = savings_pairs(Topics.load(spark, tables_dir))
-    return latest_saving_per_key(savings_with_pair_time(pairs))
+    return latest_saving_per_key(savings_with_pair_time(pairs)).select(
+        "key", "orderId", "providerCode", "savingAmount", "pair_ts"
+    )
 
 
 def rate_age_at_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
