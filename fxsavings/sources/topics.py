@@ -41,16 +41,18 @@ DECODED_COLUMNS = [
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than cores over all cores.
+    """Spread an archive with fewer splits than cores over all cores.
 
     Decoding is the costliest per-record step; an archive stored as one
-    unsplittable file would otherwise decode in a single task.  Inputs that
-    already have enough splits (any large archive) are left untouched, so
-    this costs nothing at scale.
+    unsplittable file would otherwise decode in a single task.  Records are
+    hashed on (partition, offset), which is deterministic for task retries
+    without the sort a round-robin split needs.  Inputs that already have
+    enough splits (any large archive) are left untouched, so this costs
+    nothing at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "partition", "offset")
     return df
 
 
