@@ -83,7 +83,12 @@ def rate_incremental_capture(
     )
 
 
-def changelog_records(rows: DataFrame, prefix: str = RATE_TOPIC_PREFIX, table: str = RATE_TABLE_NAME) -> DataFrame:
+def changelog_records(
+    rows: DataFrame,
+    prefix: str = RATE_TOPIC_PREFIX,
+    table: str = RATE_TABLE_NAME,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Captured rows as rate-topic records keyed by currency pair, audit columns removed.
 
     key: ``{"FROM_CURRENCY":…,"TO_CURRENCY":…}``; value adds ``"RATE"``; both
@@ -98,6 +103,7 @@ def changelog_records(rows: DataFrame, prefix: str = RATE_TOPIC_PREFIX, table: s
         key.alias("key"),
         value.alias("value"),
         F.lit(prefix + table).alias("topic"),
+        *keep,
     )
 
 
@@ -136,17 +142,16 @@ class RateCapture:
     """Repeated capture polls of the rate table that survive stops.
 
     State lives under ``state_dir`` (a shared folder): one small JSON file
-    with the cursor and the number of the next poll, one folder of captured
-    rows per poll and the rate topic fed by the polls.  The state file is
-    replaced only after a poll's rows and records are written, so a stop in
-    between repeats that poll, which overwrites its own folders.
+    with the cursor and the number of the next poll, and the rate topic fed
+    by the polls, one folder per poll.  The state file is replaced only after
+    a poll's records are written, so a stop in between repeats that poll,
+    which overwrites its own folder.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.state_path = f"{self.state_dir}/state"
-        self.captured_path = f"{self.state_dir}/captured"
         self.changelog_path = f"{self.state_dir}/changelog"
 
     def load_state(self) -> tuple[int, Cursor | None]:
@@ -170,12 +175,19 @@ class RateCapture:
         )
 
     def poll(self, table: DataFrame, number: int, upper: dt.datetime | None, cursor: Cursor | None) -> Cursor | None:
-        """Capture one poll: write rows and changelog records, then save the state."""
+        """Capture one poll: publish its records (table columns beside them), then save the state.
+
+        The published records keep the captured row's columns next to the
+        key and value, so one write serves both the rate topic and the record
+        of what each poll captured.
+        """
         rows = captured_rows(table, cursor, upper).persist()
         try:
             nxt = next_cursor(rows) or cursor
-            rows.write.mode("overwrite").parquet(f"{self.captured_path}/poll={number}")
-            write_changelog(changelog_records(rows), f"{self.changelog_path}/poll={number}", "overwrite")
+            published = changelog_records(
+                rows, keep=("EXCHANGE_RATE_DATE", "FROM_CURRENCY", "TO_CURRENCY", "RATE")
+            )
+            write_changelog(published, f"{self.changelog_path}/poll={number}", "overwrite")
         finally:
             rows.unpersist()
         self._save_state(number + 1, nxt)
@@ -193,7 +205,12 @@ class RateCapture:
         return done
 
     def captured(self) -> DataFrame:
-        return self.spark.read.parquet(self.captured_path)
+        """Captured rows with the number of the poll that captured them."""
+        return self.spark.read.parquet(self.changelog_path).select(*RATE_COLUMNS, "poll")
+
+    def changelog(self) -> DataFrame:
+        """The rate-topic records the polls published (key, value, topic, ID, LAST_UPDATE)."""
+        return self.spark.read.parquet(self.changelog_path).select("key", "value", "topic", "ID", "LAST_UPDATE")
 
 
 def daily_bounds(table: DataFrame) -> list[dt.datetime | None]:
