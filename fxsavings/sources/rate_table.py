@@ -13,7 +13,6 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,29 +139,3 @@ def next_cursor(captured: DataFrame) -> Cursor | None:
     if row is None or row["m"] is None:
         return None
     return Cursor(int(row["m"]["t"]), int(row["m"]["i"]))
-
-
-class CursorStore:
-    """The capture cursor kept as a small JSON file in a shared folder.
-
-    The file is replaced only after the rows of a poll are written, so a
-    stop between the two repeats the poll (the consumers tolerate repeated
-    rows) and never skips rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-
-    def load(self) -> Cursor | None:
-        try:
-            rows = self._spark.read.text(self._path).collect()
-        except AnalysisException:
-            return None
-        text = "".join(r.value for r in rows).strip()
-        return Cursor.from_json(text) if text else None
-
-    def save(self, cursor: Cursor) -> None:
-        self._spark.createDataFrame([(cursor.to_json(),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self._path)
