@@ -50,7 +50,7 @@ def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> Non
 
 def long_key_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binary record keys as longs; keys of another length are left out (see the rejects)."""
-    records = distinct_records(_both_topics(spark, tables_dir))
+    records = distinct_records(_both_topics(spark, tables_dir).select("topic", "partition", "offset", "key"))
     return records.where(key_length_ok(F.col("key"))).select(
         "topic", "partition", "offset", long_from_key(F.col("key")).alias("key_long")
     )
@@ -58,7 +58,7 @@ def long_key_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def long_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose non-null key is not eight bytes long."""
-    records = distinct_records(_both_topics(spark, tables_dir))
+    records = distinct_records(_both_topics(spark, tables_dir).select("topic", "partition", "offset", "key"))
     return records.where(~key_length_ok(F.col("key"))).select(
         "topic", "partition", "offset", "key", F.octet_length("key").alias("key_bytes")
     )
@@ -92,7 +92,7 @@ def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_key_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose 8-byte key is ASCII digits, read both as a binary long and as a number."""
-    records = distinct_records(_both_topics(spark, tables_dir))
+    records = distinct_records(_both_topics(spark, tables_dir).select("topic", "partition", "offset", "key"))
     return records.where(is_digit_text_key(F.col("key"))).select(
         "topic",
         "partition",
@@ -117,7 +117,7 @@ def write_dedup_archive(spark: SparkSession, tables_dir: str, out_path: str) ->
 
 def event_time_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order and quote record with its event time (timestamp to the millisecond)."""
-    records = distinct_records(_both_topics(spark, tables_dir))
+    records = distinct_records(_both_topics(spark, tables_dir).select("topic", "partition", "offset", "timestamp"))
     return records.select("topic", "partition", "offset", event_time(F.col("timestamp")).alias("event_time"))
 
 
@@ -145,15 +145,17 @@ def late_records(
     allowance_ms: int = 31_000,
     window_ms: int = JOIN_WINDOW_MS,
     block: int = LATENESS_BLOCK,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Records more than ``window + allowance`` older than the newest earlier record of their partition.
 
     The running maximum over offsets is computed in two levels so that no task
     holds a whole topic partition: per block of offsets a windowed running
     maximum, plus the maximum of all earlier blocks from a small table of
-    block maxima.
+    block maxima.  ``earlier`` may give the newest time (``newest_ms``) per topic
+    partition of records before these.
     """
-    records = distinct_records(envelopes).select(
+    records = distinct_records(envelopes.select("topic", "partition", "offset", "timestamp")).select(
         "topic",
         "partition",
         "offset",
@@ -162,11 +164,11 @@ def late_records(
         F.floor(F.col("offset") / F.lit(block)).alias("block"),
     )
     block_max = records.groupBy("topic", "partition", "block").agg(F.max("ms").alias("block_max"))
-    earlier = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(
+    before = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     prior = block_max.select(
-        "topic", "partition", "block", F.max("block_max").over(earlier).alias("prior_max")
+        "topic", "partition", "block", F.max("block_max").over(before).alias("prior_max")
     )
     in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1
@@ -175,6 +177,9 @@ def late_records(
         prior, ["topic", "partition", "block"], "left"
     )
     newest_before = F.greatest("in_block_max", "prior_max")
+    if earlier is not None:
+        with_prev = with_prev.join(earlier.select("topic", "partition", "newest_ms"), ["topic", "partition"], "left")
+        newest_before = F.greatest("in_block_max", "prior_max", "newest_ms")
     return (
         with_prev.withColumn("newest_before", newest_before)
         .where(F.col("newest_before") - F.col("ms") > F.lit(window_ms + allowance_ms))
@@ -196,7 +201,8 @@ def heavy_hitter_keys(
     key costs one row per input split in the shuffle), then a pass over the
     per-key counts for the total.
     """
-    records = distinct_records(quote_events(spark, tables_dir)).where(F.col("key").isNotNull())
+    quotes = quote_events(spark, tables_dir).select("partition", "offset", "key")
+    records = distinct_records(quotes).where(F.col("key").isNotNull())
     per_key = records.groupBy("key").agg(F.count(F.lit(1)).alias("est_count"))
     per_key = materialize(per_key)
     total = per_key.agg(F.sum("est_count")).first()[0] or 0
@@ -209,7 +215,7 @@ def distinct_orders_per_hour_approx(
     spark: SparkSession, tables_dir: str, rsd: float = 0.005
 ) -> DataFrame:
     """Approximate number of distinct order keys per UTC hour (HyperLogLog++)."""
-    records = distinct_records(order_events(spark, tables_dir)).where(F.col("key").isNotNull())
+    records = order_events(spark, tables_dir).where(F.col("key").isNotNull())
     return records.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.approx_count_distinct("key", rsd).alias("approx_keys")
     )
