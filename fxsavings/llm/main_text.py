@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsavings.llm.stages import read_table
+from fxsavings.llm.stages import read_table, stage
 from fxsavings.llm.suffix_dedup import multikey_order
 
 RUN = 6  # words
@@ -158,7 +158,8 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     rest = [c for c in pages.columns if c != html_col]
     keyed = pages.select(F.xxhash64(name).alias("host"), F.xxhash64(url_col).alias("own"), F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(html_col).cast("string").alias("html"))
     sizes = pages.select(F.xxhash64(name).alias("host")).groupBy("host").count()
-    large = sizes.where(F.col("count") > _HOST_PAGES).select("host", F.ceil(F.col("count") / _HOST_PAGES).alias("splits"))
+    # Written out, so that Spark knows its size before it deals out any page for the join.
+    large = stage(sizes.where(F.col("count") > _HOST_PAGES).select("host", F.ceil(F.col("count") / _HOST_PAGES).alias("splits")), "large-hosts")
     groups = 1 + pages.count() // _GROUP_PAGES
     split = F.pmod("own", F.coalesce("splits", F.lit(1)))
     dealt = keyed.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("host", split), F.lit(groups)))
