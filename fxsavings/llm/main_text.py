@@ -34,8 +34,8 @@ from fxsavings.llm.suffix_dedup import multikey_order
 
 RUN = 6  # words
 PAGES = 3
-_HOST_PAGES = 4000
-_GROUP_PAGES = 4000
+_HOST_PAGES = 1000
+_GROUP_PAGES = 1000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?(?:>|\Z)", re.S)
 _BLANK = re.compile(r"\s+")
