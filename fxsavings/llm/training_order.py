@@ -62,7 +62,7 @@ def _sequences(ranks_path: str, length: int):
 
     def pack(batches) -> Iterator[pa.RecordBatch]:
         tokens, split, number = tokenizer(ranks_path), TaskContext.get().partitionId(), 0
-        end, press = tokens.end.to_bytes(2, "little"), zstandard.ZstdCompressor(level=3)
+        end = tokens.end.to_bytes(2, "little")
         rest, owners, size = bytearray(), [], 2 * length
 
         def cut():
@@ -70,7 +70,7 @@ def _sequences(ranks_path: str, length: int):
             made, starts = [], np.array([at for at, _ in owners])
             for at in range(0, len(rest) - size + 1, size):
                 i, j = np.searchsorted(starts, at, side="right") - 1, np.searchsorted(starts, at + size)
-                made.append((split, number, [d for _, d in owners[i:j]], press.compress(bytes(rest[at : at + size]))))
+                made.append((split, number, [d for _, d in owners[i:j]], bytes(rest[at : at + size])))
                 number += 1
             used = len(made) * size
             keep = max(0, int(np.searchsorted(starts, used, side="right")) - 1) if len(rest) > used else len(owners)
@@ -143,9 +143,11 @@ def write_training_order(docs: DataFrame, folder: str, ranks_path: str, length:
     store.create_dir(base)
 
     def place(batches):
+        press = zstandard.ZstdCompressor(level=9)
         for batch in batches:
             index = firsts[batch.column(0).to_numpy()] + batch.column(1).to_numpy()
-            yield pa.record_batch([pa.array(slots(index, size, key)), batch.column(2), batch.column(3)], names=["slot", "docs", "tokens"])
+            pressed = pa.array([press.compress(t.as_py()) for t in batch.column(3)], pa.binary())
+            yield pa.record_batch([pa.array(slots(index, size, key)), batch.column(2), pressed], names=["slot", "docs", "tokens"])
 
     placed = made.mapInArrow(place, "slot long, docs array<long>, tokens binary")
     shards = max(1, -(-size // per_shard))
