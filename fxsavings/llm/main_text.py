@@ -130,6 +130,17 @@ def _repeated(streams: list[np.ndarray], hosts: np.ndarray) -> list[np.ndarray]:
     return covered
 
 
+def _long_stretches(off: np.ndarray) -> np.ndarray:
+    """What goes of a block: all of it, or stretches of ``RUN`` words; not the odd word at its border."""
+    if off.all():
+        return off
+    edges = np.flatnonzero(np.diff(np.r_[False, off, False]))
+    kept = np.zeros(len(off), bool)
+    for i, j in edges.reshape(-1, 2):
+        kept[i:j] = j - i >= RUN
+    return kept
+
+
 def _extract(table: pa.Table) -> pa.Table:
     pages = [page_blocks(h.as_py() or "") for h in table["html"]]
     open_words = [[w for text, main in blocks if not main for w in text.split(" ")] for blocks in pages]
@@ -143,7 +154,7 @@ def _extract(table: pa.Table) -> pa.Table:
         for text, main in blocks:
             if not main:
                 words = text.split(" ")
-                off = gone[at : at + len(words)]
+                off = _long_stretches(gone[at : at + len(words)])
                 at += len(words)
                 text = " ".join(w for w, x in zip(words, off) if not x) if off.any() else text
             if text:
