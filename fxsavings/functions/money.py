@@ -45,13 +45,3 @@ def is_finite(x: Column) -> Column:
 def round_saving(saving: Column) -> Column:
     """Round a double saving to the published scale; null when not finite."""
     return F.when(is_finite(saving), saving.try_cast(SAVING_TYPE))
-
-
-def saving_amount(order_amount: Column, quote_amount_eur: Column) -> Column:
-    """The published saving of one order-quote pair."""
-    return round_saving(order_amount - quote_amount_eur)
-
-
-def plain_decimal_text(amount: Column) -> Column:
-    """Plain decimal text of a decimal column (no exponent), null as ``null``."""
-    return F.coalesce(amount.cast("string"), F.lit("null"))

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxsavings.config import materialize
+
 DAY_MS = 86_400_000
 
 # Largest exploded interval table that is broadcast (rows).  Rate histories
@@ -82,25 +84,25 @@ def asof_lookup(
         F.col("offset").alias("rate_offset"),
         *carry,
     )
-    # The last day any interval starts or ends, as a scalar subquery: later
-    # events can only fall into open-ended intervals, so their bucket is
-    # clamped to it and open intervals are exploded up to it.
-    last_day = F.coalesce(
-        iv.select(
-            F.max(
-                F.greatest(
-                    _day(F.unix_millis("rate_valid_from")),
-                    _day(F.unix_millis(F.coalesce("rate_valid_to", "rate_valid_from"))),
-                )
-            )
-        ).scalar(),
-        F.lit(0).cast("long"),
-    )
+    # The history is decoded and sorted once, for the size check and the join.
+    iv = materialize(iv)
     start_day = _day(F.unix_millis("rate_valid_from"))
-    end_day = F.greatest(start_day, F.coalesce(_day(F.unix_millis("rate_valid_to")), last_day))
+    closed_day = F.greatest(start_day, _day(F.unix_millis("rate_valid_to")))
+    # The last day any interval starts or ends: later events can only fall into
+    # open-ended intervals, so their bucket is clamped to it and open intervals
+    # are exploded up to it.
+    still_open = F.col("rate_valid_to").isNull()
+    last, closed_rows, n_open, open_starts = iv.agg(
+        F.coalesce(F.max(closed_day), F.lit(0)),
+        F.coalesce(F.sum(F.when(~still_open, closed_day - start_day + 1)), F.lit(0)),
+        F.count(F.when(still_open, 1)),
+        F.coalesce(F.sum(F.when(still_open, start_day)), F.lit(0)),
+    ).first()
+    last_day = F.lit(last).cast("long")
+    end_day = F.when(still_open, last_day).otherwise(closed_day)
     exploded = iv.withColumn("_r_day", F.explode(F.sequence(start_day, end_day)))
-    # Size check: the exploded rows are counted before deciding to broadcast.
-    if exploded.count() <= broadcast_row_limit:
+    # Size check: how many rows the explosion gives.
+    if closed_rows + n_open * (last + 1) - open_starts <= broadcast_row_limit:
         exploded = F.broadcast(exploded)
 
     probe = events.withColumn("_e_day", F.least(_day(F.unix_millis(F.col(event_ts))), last_day))

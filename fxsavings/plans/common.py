@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxsavings.config import JOIN_WINDOW_MS, TARGET_CURRENCY
@@ -47,33 +47,39 @@ class Topics:
         )
 
 
-def _side(envelopes: DataFrame, prefix: str, distinct: bool) -> DataFrame:
-    """Joinable decoded records with prefixed columns; optionally de-duplicated."""
+def _side(envelopes: DataFrame, prefix: str, distinct: bool, message: bool = False) -> DataFrame:
+    """Joinable decoded records with prefixed columns; optionally de-duplicated.
+
+    ``message`` adds a digest of the value, which tells sendings of one message.
+    """
     if distinct:
         envelopes = distinct_records(envelopes)
-    rows = joinable(decoded_view(with_decoded_payload(envelopes)))
+    digest = ["message"] if message else []
+    if message:
+        envelopes = envelopes.withColumn("message", F.md5("value"))
+    rows = joinable(decoded_view(with_decoded_payload(envelopes), *digest))
     return rows.select(
         F.col("key"),
         F.col("partition").alias(f"{prefix}partition"),
         F.col("offset").alias(f"{prefix}offset"),
         F.col("ts").alias(f"{prefix}ts"),
         F.unix_millis("ts").alias(f"{prefix}ms"),
-        *[F.col(c).alias(f"{prefix}{c}") for c in PAYLOAD],
+        *[F.col(c).alias(f"{prefix}{c}") for c in [*PAYLOAD, *digest]],
     )
 
 
-def order_side(envelopes: DataFrame, distinct: bool = False) -> DataFrame:
+def order_side(envelopes: DataFrame, distinct: bool = False, message: bool = False) -> DataFrame:
     """Orders that can join (non-null key and value), ``o_`` columns plus ``key``.
 
     Left with copies by default: the band join drops them inside its own
     partitioning.
     """
-    return _side(envelopes, "o_", distinct)
+    return _side(envelopes, "o_", distinct, message)
 
 
-def quote_side(envelopes: DataFrame, distinct: bool = False) -> DataFrame:
+def quote_side(envelopes: DataFrame, distinct: bool = False, message: bool = False) -> DataFrame:
     """Quotes that can join, ``q_`` columns plus ``q_key``."""
-    return _side(envelopes, "q_", distinct).withColumnRenamed("key", "q_key")
+    return _side(envelopes, "q_", distinct, message).withColumnRenamed("key", "q_key")
 
 
 def rate_changes(topics: Topics) -> DataFrame:
@@ -124,8 +130,12 @@ def convert_quotes_current(
     quotes: DataFrame, changes: DataFrame, target: str = TARGET_CURRENCY, how: str = "inner"
 ) -> DataFrame:
     """Quotes with the current rate of their pair, whatever their time."""
-    current = _with_parsed_rate(current_rates_of(changes))
-    looked_up = current_lookup(quotes, current, "q_currency", target, how=how, carry=("rate_num",))
+    return convert_quotes_at(quotes, current_rates_of(changes), target, how)
+
+
+def convert_quotes_at(quotes: DataFrame, current: DataFrame, target: str = TARGET_CURRENCY, how: str = "inner") -> DataFrame:
+    """Quotes converted at the one rate that ``current`` holds for their pair."""
+    looked_up = current_lookup(quotes, _with_parsed_rate(current), "q_currency", target, how=how, carry=("rate_num",))
     return _with_conversion(looked_up)
 
 
@@ -178,21 +188,23 @@ def savings_pairs(
     window_ms: int = JOIN_WINDOW_MS,
     target: str = TARGET_CURRENCY,
     current: bool = False,
+    messages: bool = False,
 ) -> DataFrame:
     """Pairs of orders and converted quotes that give a published saving.
 
     Quotes that cannot be converted and orders without an amount are removed
-    before the join, so they never enter the shuffle.
+    before the join, so they never enter the shuffle.  ``messages`` adds the
+    digests ``o_message`` and ``q_message`` of both values.
     """
     changes = rate_changes(topics)
-    quotes = quote_side(topics.quotes)
+    quotes = quote_side(topics.quotes, message=messages)
     converted = (
         convert_quotes_current(quotes, changes, target)
         if current
         else convert_quotes_asof(quotes, changes, target)
     )
     converted = converted.where(F.col("conversion_error").isNull())
-    orders = order_side(topics.orders).where(F.col("o_amount").isNotNull())
+    orders = order_side(topics.orders, message=messages).where(F.col("o_amount").isNotNull())
     pairs = with_saving(pair_records(orders, converted, window_ms))
     return pairs.where(F.col("exclusion").isNull())
 
@@ -231,6 +243,28 @@ def excluded_savings_pairs(
     )
 
 
+def record_columns() -> list[Column]:
+    """The order and quote record of a pair."""
+    return [
+        F.col("o_partition").alias("order_partition"),
+        F.col("o_offset").alias("order_offset"),
+        F.col("q_partition").alias("quote_partition"),
+        F.col("q_offset").alias("quote_offset"),
+    ]
+
+
+def saved_columns() -> list[Column]:
+    """A savings pair in the layout of the savings table."""
+    return [
+        *record_columns(),
+        F.col("key"),
+        F.col("o_orderId").alias("orderId"),
+        F.col("o_providerCode").alias("providerCode"),
+        F.col("savingAmount"),
+        F.col("o_ts").alias("order_ts"),
+    ]
+
+
 def savings_rows(pairs: DataFrame) -> DataFrame:
     """The published columns of a savings pair."""
     return pairs.select(

@@ -10,9 +10,7 @@ replaces its earlier output instead of adding copies.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +24,17 @@ from fxsavings.config import (
 )
 from fxsavings.functions.json_codec import encode_json_object, with_json_fields
 from fxsavings.functions.keys import long_from_decimal_text, long_from_key
+from fxsavings.operators.latest import latest_by_key
+from fxsavings.sources.rate_changelog import with_decoded_rate
 from fxsavings.sources.rate_table import (
     RATE_COLUMNS,
     Cursor,
     captured_rows,
-    newest_row_per_pair,
     next_cursor,
     rate_table,
     validate_rate_table,
 )
+from fxsavings.sources.savings_table import read_stored
 
 PAIR = ["FROM_CURRENCY", "TO_CURRENCY"]
 
@@ -126,26 +126,13 @@ def write_changelog(records: DataFrame, out_path: str, mode: str = "append") ->
     )
 
 
-def rate_ingestion(
-    spark: SparkSession,
-    tables_dir: str,
-    cursor_ts: dt.datetime | None = None,
-    cursor_id: int | None = None,
-    upper: dt.datetime | None = None,
-) -> DataFrame:
-    """Current rate per pair among the captured rows: the greatest (LAST_UPDATE, ID) wins."""
-    rows = captured_rows(rate_table(spark, tables_dir), _cursor_of(cursor_ts, cursor_id), upper)
-    return newest_row_per_pair(rows).select(*PAIR, "RATE")
-
-
 class RateCapture:
     """Repeated capture polls of the rate table that survive stops.
 
-    State lives under ``state_dir`` (a shared folder): one small JSON file
-    with the cursor and the number of the next poll, and the rate topic fed
-    by the polls, one folder per poll.  The state file is replaced only after
-    a poll's records are written, so a stop in between repeats that poll,
-    which overwrites its own folder.
+    State lives under ``state_dir`` (a shared folder): the rate topic fed by
+    the polls, one folder per poll, and for each completed poll a small file
+    with the cursor after it.  That file is written last, so a stop in between
+    repeats the poll, which overwrites its own folder.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -155,24 +142,18 @@ class RateCapture:
         self.changelog_path = f"{self.state_dir}/changelog"
 
     def load_state(self) -> tuple[int, Cursor | None]:
-        try:
-            rows = self.spark.read.text(self.state_path).collect()
-        except AnalysisException:
+        """Number of the next poll and the cursor it starts from."""
+        saved = read_stored(self.spark, self.state_path, "last_update_us long, id long, poll int")
+        newest = saved.orderBy(F.desc("poll")).first()
+        if newest is None:
             return 1, None
-        text = "".join(r.value for r in rows).strip()
-        if not text:
-            return 1, None
-        state = json.loads(text)
-        cursor = Cursor.from_json(json.dumps(state["cursor"])) if state["cursor"] else None
-        return int(state["next_poll"]), cursor
+        cursor = None if newest["id"] is None else Cursor(newest["last_update_us"], newest["id"])
+        return newest["poll"] + 1, cursor
 
-    def _save_state(self, next_poll: int, cursor: Cursor | None) -> None:
-        payload = json.dumps(
-            {"next_poll": next_poll, "cursor": json.loads(cursor.to_json()) if cursor else None}
-        )
-        self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self.state_path
-        )
+    def _save_state(self, poll: int, cursor: Cursor | None) -> None:
+        row = (cursor.last_update_us, cursor.id) if cursor else (None, None)
+        saved = self.spark.createDataFrame([row], "last_update_us long, id long")
+        saved.coalesce(1).write.mode("overwrite").parquet(f"{self.state_path}/poll={poll}")
 
     def poll(self, table: DataFrame, number: int, upper: dt.datetime | None, cursor: Cursor | None) -> Cursor | None:
         """Capture one poll: publish its records (table columns beside them), then save the state.
@@ -190,7 +171,7 @@ class RateCapture:
             write_changelog(published, f"{self.changelog_path}/poll={number}", "overwrite")
         finally:
             rows.unpersist()
-        self._save_state(number + 1, nxt)
+        self._save_state(number, nxt)
         return nxt
 
     def run(self, table: DataFrame, bounds: list[dt.datetime | None], max_polls: int | None = None) -> int:
@@ -213,6 +194,31 @@ class RateCapture:
         return self.spark.read.parquet(self.changelog_path).select("key", "value", "topic", "ID", "LAST_UPDATE")
 
 
+    def current(self) -> DataFrame:
+        """Current rate per pair, folded from the published records in (LAST_UPDATE, ID) order."""
+        published = with_decoded_rate(self.changelog().withColumnRenamed("LAST_UPDATE", "timestamp"))
+        return latest_by_key(published, keys=PAIR, order=["ts", "ID"], values=["RATE"]).select(*PAIR, "RATE")
+
+
+def rate_ingestion(
+    spark: SparkSession,
+    tables_dir: str,
+    cursor_ts: dt.datetime | None = None,
+    cursor_id: int | None = None,
+    upper: dt.datetime | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Poll the rate table once, publish what is new, and fold all that was published.
+
+    With a ``state_dir`` used before, the poll resumes from the cursor saved
+    there; otherwise it starts after ``(cursor_ts, cursor_id)``.
+    """
+    capture = RateCapture(spark, state_dir or shared_work_dir(spark, "rate-ingestion"))
+    number, cursor = capture.load_state()
+    capture.poll(rate_table(spark, tables_dir), number, upper, cursor or _cursor_of(cursor_ts, cursor_id))
+    return capture.current()
+
+
 def daily_bounds(table: DataFrame) -> list[dt.datetime | None]:
     """One poll bound per UTC day boundary of LAST_UPDATE, then an open bound after the last row."""
     row = table.agg(
@@ -257,20 +263,6 @@ def producer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, PRODUCER_LINES)).select("path", "line_number", "value")
 
 
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Text files of keyed lines as (path, line_number, value) rows.
-
-    Line numbers come from each file's own line order; a file is read by one
-    task (``wholetext``), which suits producer batch files.
-    """
-    files = spark.read.option("wholetext", "true").text(folder).withColumn("path", F.input_file_name())
-    lines = files.select(
-        "path",
-        F.posexplode(F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n")).alias("pos", "value"),
-    )
-    return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_number"), "value")
-
-
 def topic_of_file(path) -> object:
     """Topic named by a file: ``orders.txt`` -> orders, ``provider-codes.txt`` -> provider-codes."""
     return F.regexp_extract(path, r"([^/]+)\.txt$", 1)
@@ -324,7 +316,8 @@ def write_line_records(records: DataFrame, out_path: str, mode: str = "append")
     records.write.mode(mode).partitionBy("topic").parquet(out_path)
 
 
-def _parsed_lines(lines: DataFrame, key_format: str) -> DataFrame:
+def classify_lines(lines: DataFrame, key_format: str) -> DataFrame:
+    """Distinct lines with their typed record, or the ``reason`` why there is none."""
     split = split_lines(lines).withColumn("_payload", F.encode("value_text", "UTF-8"))
     key_bytes = F.encode("key_text", "UTF-8")
     if key_format == "long":
@@ -346,20 +339,21 @@ def _parsed_lines(lines: DataFrame, key_format: str) -> DataFrame:
         "value",
         key.alias("key"),
         *[F.col(f"_p_{c}").alias(c) for c in RECORD_FIELDS],
+        F.col("_p_is_null").alias("value_is_null"),
         reason.alias("reason"),
     )
 
 
 def parse_lines(lines: DataFrame, key_format: str = "long") -> DataFrame:
     """Typed order or quote records from keyed lines; rejected lines are left out."""
-    return _parsed_lines(lines, key_format).where(F.col("reason").isNull()).select(
+    return classify_lines(lines, key_format).where(F.col("reason").isNull()).select(
         "path", "line_number", "topic", "key", *RECORD_FIELDS
     )
 
 
 def parse_rejects(lines: DataFrame, key_format: str = "long") -> DataFrame:
     """Keyed lines whose key or JSON fails, with the reason."""
-    return _parsed_lines(lines, key_format).where(F.col("reason").isNotNull()).select(
+    return classify_lines(lines, key_format).where(F.col("reason").isNotNull()).select(
         "path", "line_number", "value", "reason"
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fxsavings.config import TARGET_CURRENCY
 from fxsavings.functions import money
+from fxsavings.functions.times import utc_day
 from fxsavings.operators.asof import asof_lookup, rate_intervals
 from fxsavings.operators.latest import latest_by_key
 from fxsavings.plans.common import Topics, current_rates_of, quote_side
@@ -93,7 +94,7 @@ def rate_changelog_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_compacted_topic(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write the compacted rate topic as a new topic archive."""
-    rate_changelog_compact(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+    rate_changelog_compact(spark, tables_dir).write.parquet(out_path)
 
 
 def capture_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +242,7 @@ def rate_forecast(
         F.regr_intercept("rate", "x").alias("intercept"),
         F.max_by(F.struct("valid_from", "rate"), F.struct("offset", "partition")).alias("last"),
     )
-    forecast_day = F.date_add(F.to_date(F.col("last.valid_from")), 1)
+    forecast_day = F.date_add(utc_day(F.col("last.valid_from")), 1)
     noon = F.timestamp_millis(
         F.unix_millis(F.to_timestamp(forecast_day)) + F.lit(43_200_000)
     )
@@ -299,8 +300,3 @@ def currency_conversion_paths(
     return nodes.join(found, "currency", "left").select(
         "currency", F.col("hops").cast("int"), F.col("paths").cast("long")
     )
-
-
-def rate_history_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current rate per pair folded straight from the rate table by (LAST_UPDATE, ID)."""
-    return newest_row_per_pair(rate_table(spark, tables_dir)).select(*PAIR, "RATE")

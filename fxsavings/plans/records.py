@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxsavings.config import JOIN_WINDOW_MS, RECORD_FIELDS, materialize
 from fxsavings.functions.json_codec import encode_json_object
 from fxsavings.functions.keys import is_digit_text_key, key_from_long, key_length_ok, long_from_key
+from fxsavings.functions.times import utc_hour
 from fxsavings.sources.rate_changelog import rate_changelog
 from fxsavings.sources.topics import (
     decode_records,
@@ -45,7 +46,7 @@ def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write the quarantined records to their own table."""
-    record_quarantine(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+    record_quarantine(spark, tables_dir).write.parquet(out_path)
 
 
 def long_key_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def topic_archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_dedup_archive(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write the de-duplicated archives, one folder per topic."""
-    topic_archive_dedup(spark, tables_dir).drop("copies").write.mode("overwrite").partitionBy(
+    topic_archive_dedup(spark, tables_dir).drop("copies").write.partitionBy(
         "topic"
     ).parquet(out_path)
 
@@ -216,6 +217,6 @@ def distinct_orders_per_hour_approx(
 ) -> DataFrame:
     """Approximate number of distinct order keys per UTC hour (HyperLogLog++)."""
     records = order_events(spark, tables_dir).where(F.col("key").isNotNull())
-    return records.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return records.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.approx_count_distinct("key", rsd).alias("approx_keys")
     )

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsavings.config import JOIN_WINDOW_MS, SAVING_TYPE, TARGET_CURRENCY, materialize
+from fxsavings.config import JOIN_WINDOW_MS, SAVING_TYPE, TARGET_CURRENCY, materialize, shared_work_dir
 from fxsavings.functions.money import round_saving
+from fxsavings.functions.times import utc_day, utc_hour
 from fxsavings.operators.band_join import band_join
 from fxsavings.plans.common import (
     Topics,
@@ -26,9 +27,11 @@ from fxsavings.plans.common import (
     pair_records,
     quote_side,
     rate_changes,
+    saved_columns,
     savings_pairs,
     savings_rows,
 )
+from fxsavings.sources.savings_table import SavingsTable
 
 
 def order_savings(spark: SparkSession, tables_dir: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
@@ -164,7 +167,7 @@ def savings_by_provider_daily(spark: SparkSession, tables_dir: str) -> DataFrame
     """Daily totals of savings per order provider code (UTC day of the order time)."""
     pairs = savings_pairs(Topics.load(spark, tables_dir))
     return (
-        pairs.withColumn("day", F.to_date("o_ts"))
+        pairs.withColumn("day", utc_day(F.col("o_ts")))
         .groupBy("day", F.col("o_providerCode").alias("providerCode"))
         .agg(
             F.count(F.lit(1)).alias("pairs"),
@@ -193,7 +196,7 @@ def savings_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily volume and total of savings by the UTC day of the pair time."""
     pairs = savings_pairs(Topics.load(spark, tables_dir))
     return (
-        pairs.withColumn("day", F.to_date("pair_ts"))
+        pairs.withColumn("day", utc_day(F.col("pair_ts")))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("pairs"),
@@ -313,40 +316,24 @@ def window_width_sweep(
 ) -> DataFrame:
     """Pairs, matched orders and matched keys for several join window widths.
 
-    One band join at the widest window; narrower widths are counted from the
-    smallest gap per order and per key, so no pair is duplicated per width.
+    One band join at the widest window.  Its pairs are counted per order and
+    width, these counts are added up per key, and those once more.
     """
     topics = Topics.load(spark, tables_dir)
-    widest = max(widths_s) * 1000
-    pairs = pair_records(order_side(topics.orders), quote_side(topics.quotes), widest).select(
-        "key", "o_partition", "o_offset", F.abs("gap_ms").alias("gap")
-    )
     widths = [int(w) for w in sorted(set(widths_s))]
-
-    def counts(df: DataFrame, prefix: str) -> DataFrame:
-        return df.agg(
-            *[
-                F.count(F.when(F.col("gap") <= w * 1000, 1)).alias(f"{prefix}{w}")
-                for w in widths
-            ]
-        )
-
-    pair_counts = counts(pairs, "p")
-    order_counts = counts(
-        pairs.groupBy("o_partition", "o_offset").agg(F.min("gap").alias("gap")), "o"
+    pairs = pair_records(order_side(topics.orders), quote_side(topics.quotes), widths[-1] * 1000)
+    within = [F.count(F.when(F.abs("gap_ms") <= w * 1000, 1)).alias(f"p{w}") for w in widths]
+    per_order = pairs.groupBy("key", "o_partition", "o_offset").agg(*within)
+    per_key = per_order.groupBy("key").agg(
+        *[F.sum(f"p{w}").alias(f"p{w}") for w in widths],
+        *[F.count(F.when(F.col(f"p{w}") > 0, 1)).alias(f"o{w}") for w in widths],
     )
-    key_counts = counts(pairs.groupBy("key").agg(F.min("gap").alias("gap")), "k")
-
-    def unpivot(df: DataFrame, prefix: str, name: str) -> DataFrame:
-        stacked = ", ".join(f"{w}, {prefix}{w}" for w in widths)
-        return df.selectExpr(f"stack({len(widths)}, {stacked}) as (window_s, {name})")
-
-    return (
-        unpivot(pair_counts, "p", "pairs")
-        .join(unpivot(order_counts, "o", "orders"), "window_s")
-        .join(unpivot(key_counts, "k", "keys"), "window_s")
-        .select(F.col("window_s").cast("int"), "pairs", "orders", "keys")
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(f"{c}{w}"), F.lit(0)).alias(f"{c}{w}") for c in "po" for w in widths],
+        *[F.count(F.when(F.col(f"p{w}") > 0, 1)).alias(f"k{w}") for w in widths],
     )
+    stacked = ", ".join(f"{w}, p{w}, o{w}, k{w}" for w in widths)
+    return totals.selectExpr(f"stack({len(widths)}, {stacked}) as (window_s, pairs, orders, keys)")
 
 
 def join_fanout_by_key(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -391,7 +378,7 @@ def quote_delay_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy:
     pairs = pair_records(order_side(topics.orders), quote_side(topics.quotes))
     q = F.percentile_approx(F.col("gap_ms"), [0.05, 0.5, 0.95], accuracy)
     return (
-        pairs.groupBy(F.to_date("o_ts").alias("day"))
+        pairs.groupBy(utc_day(F.col("o_ts")).alias("day"))
         .agg(F.count(F.lit(1)).alias("pairs"), q.alias("q"))
         .select(
             "day",
@@ -453,46 +440,47 @@ def unmatched_orders(spark: SparkSession, tables_dir: str, window_ms: int = JOIN
     )
 
 
+def savings_in_range(
+    topics: Topics, start: dt.datetime | str, end: dt.datetime | str, window_ms: int = JOIN_WINDOW_MS
+) -> DataFrame:
+    """Savings of orders with a time in ``[start, end)``, in the layout of the savings table.
+
+    Quotes up to the window outside the range still pair, and rates from before
+    ``start`` still apply.
+    """
+    low, high = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    window = F.expr(f"interval {window_ms / 1000} seconds")
+    time = F.col("timestamp")
+    near = Topics(
+        orders=topics.orders.where((time >= low) & (time < high)),
+        quotes=topics.quotes.where((time >= low - window) & (time <= high + window)),
+        rates=topics.rates,
+    )
+    return savings_pairs(near, window_ms).select(*saved_columns())
+
+
 def order_savings_backfill(
     spark: SparkSession,
     tables_dir: str,
     start: dt.datetime | str | None = None,
     end: dt.datetime | str | None = None,
-    window_ms: int = JOIN_WINDOW_MS,
+    table_path: str | None = None,
 ) -> DataFrame:
-    """Savings of orders whose time lies in ``[start, end)``, with the order time.
+    """Compute the savings of orders in ``[start, end)`` anew and replace that range in the result table.
 
-    Quotes outside the range still pair with in-range orders and rates from
-    before ``start`` still apply, because only the order side is restricted.
-    ``start`` and ``end`` default to the first and last day of the orders.
+    ``start`` and ``end`` default to the first and last day of the orders,
+    ``table_path`` to a new table.  Returns the rows of the range.
     """
     topics = Topics.load(spark, tables_dir)
     if start is None or end is None:
-        bounds = (
-            order_side(topics.orders)
-            .agg(F.min("o_ts").alias("lo"), F.max("o_ts").alias("hi"))
-            .first()
-        )
-        if start is None:
-            start = bounds["lo"] and dt.datetime.combine(bounds["lo"].date(), dt.time())
-        if end is None:
-            end = bounds["hi"] and dt.datetime.combine(bounds["hi"].date(), dt.time())
-    restricted = Topics(
-        orders=topics.orders.where(
-            (F.col("timestamp") >= F.lit(start).cast("timestamp"))
-            & (F.col("timestamp") < F.lit(end).cast("timestamp"))
-        ),
-        quotes=topics.quotes,
-        rates=topics.rates,
-    )
-    pairs = savings_pairs(restricted, window_ms)
-    return pairs.select(
-        "key",
-        F.col("o_orderId").alias("orderId"),
-        F.col("o_providerCode").alias("providerCode"),
-        "savingAmount",
-        F.col("o_ts").alias("order_ts"),
-    )
+        days = [utc_day(f("o_ts")).cast("string") for f in (F.min, F.max)]
+        low, high = order_side(topics.orders).agg(*days).first()
+        start = start or f"{low or '1970-01-01'} 00:00:00 UTC"
+        end = end or f"{high or '1970-01-01'} 00:00:00 UTC"
+    table = SavingsTable(spark, table_path or shared_work_dir(spark, "savings-table"))
+    table.replace_range(savings_in_range(topics, start, end), start, end)
+    inside = (F.col("order_ts") >= F.lit(start).cast("timestamp")) & (F.col("order_ts") < F.lit(end).cast("timestamp"))
+    return table.read().where(inside).select("key", "orderId", "providerCode", "savingAmount", "order_ts")
 
 
 def quote_volume_by_currency_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,7 +491,7 @@ def quote_volume_by_currency_hour(spark: SparkSession, tables_dir: str) -> DataF
     converted = F.col("rate_text").isNotNull() & F.col("conversion_error").isNull()
     return (
         looked.groupBy(
-            F.date_trunc("hour", "q_ts").alias("hour"), F.col("q_currency").alias("currency")
+            utc_hour(F.col("q_ts")).alias("hour"), F.col("q_currency").alias("currency")
         )
         .agg(
             F.count(F.lit(1)).alias("quotes"),

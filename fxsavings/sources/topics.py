@@ -126,8 +126,8 @@ def with_decoded_payload(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def decoded_view(with_payload: DataFrame) -> DataFrame:
-    """Rows that decode, in the decoded-record layout."""
+def decoded_view(with_payload: DataFrame, *more: str) -> DataFrame:
+    """Rows that decode, in the decoded-record layout, with the columns ``more`` names."""
     return with_payload.where(F.col("error").isNull()).select(
         "topic",
         "partition",
@@ -136,6 +136,7 @@ def decoded_view(with_payload: DataFrame) -> DataFrame:
         F.col("key_long").alias("key"),
         *RECORD_FIELDS,
         "value_is_null",
+        *more,
     )
 
 
