@@ -8,7 +8,9 @@ ranked by their exact cosine.
 
 Bucket contents are dealt over groups, and every bucket is split so far that a
 third of all vectors in one bucket still make parts of ``_BUCKET_ROWS`` or less.
-Each part ranks on its own, so copies of one vector never fill a task.  Only the nearest few of each part are passed on.
+Each part ranks on its own, its queries in blocks of at most ``_CELLS`` cosines, and
+compares copies of one vector only once: of equal vectors no more than the ``k + 1``
+smallest ids can be among the nearest.  Only the nearest few of each part are passed on.
 
 Defined results: vectors that are null, zero or hold null or non-finite numbers
 take no part; only vectors of equal length compare; a query's own id is never
@@ -29,6 +31,7 @@ PROBES = 6
 NEIGHBOURS = 5
 _BUCKET_ROWS = 200_000
 _GROUP_BYTES = 32 << 20
+_CELLS = 4 << 20
 
 
 def _rotated(x: np.ndarray, table: int) -> np.ndarray:
@@ -76,7 +79,18 @@ def _file(query: bool, tables: int, probes: int, splits: int, groups: int):
     return deal
 
 
-def _rank(k: int):
+def _first_copies(ids: np.ndarray, raw: pa.Array, k: int) -> np.ndarray:
+    """Places of the rows to compare, in order of id: of equal vectors, the ``k + 1`` smallest ids."""
+    vector = raw.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, vector))
+    order = order[np.r_[True, (np.diff(ids[order]) != 0) | (np.diff(vector[order]) != 0)]]
+    starts = np.flatnonzero(np.r_[True, np.diff(vector[order]) != 0])
+    copy = np.arange(len(order)) - np.repeat(starts, np.diff(np.r_[starts, len(order)]))
+    kept = order[copy <= k]
+    return kept[np.argsort(ids[kept], kind="stable")]
+
+
+def _rank(k: int, cells: int = _CELLS):
     """Within each bucket, the ``k`` nearest candidates of every query."""
 
     def by_bucket(table: pa.Table):
@@ -96,20 +110,24 @@ def _rank(k: int):
         for bucket, ids, raw in by_bucket(candidates):
             if bucket not in asked:
                 continue
-            own, x = asked[bucket][0], matrix(raw)
-            y = matrix(asked[bucket][1])
-            lengths, own_lengths = np.sqrt((x * x).sum(axis=1)), np.sqrt((y * y).sum(axis=1))
-            rough = (y @ x.T) / own_lengths[:, None] / lengths
-            for q in range(len(own)):
-                other = np.flatnonzero(ids != own[q])
-                if len(other) > k:  # the product above may round equal vectors apart
-                    least = np.partition(rough[q, other], len(other) - k)[len(other) - k]
-                    other = other[rough[q, other] >= least - 1e-9]
-                score = (x[other] * y[q]).sum(axis=1) / (lengths[other] * own_lengths[q])
-                best = np.lexsort((ids[other], -score))[:k]
-                out[0] += [int(own[q])] * len(best)
-                out[1] += ids[other[best]].tolist()
-                out[2] += score[best].tolist()
+            rows = _first_copies(ids, raw, k)
+            ids, x = ids[rows], matrix(raw.take(pa.array(rows)))
+            lengths = np.sqrt((x * x).sum(axis=1))
+            block = max(1, cells // len(ids))
+            for at in range(0, len(asked[bucket][0]), block):
+                own, y = asked[bucket][0][at : at + block], matrix(asked[bucket][1].slice(at, block))
+                own_lengths = np.sqrt((y * y).sum(axis=1))
+                rough = (y @ x.T) / own_lengths[:, None] / lengths
+                for q in range(len(own)):
+                    other = np.flatnonzero(ids != own[q])
+                    if len(other) > k:  # the product above may round equal vectors apart
+                        least = np.partition(rough[q, other], len(other) - k)[len(other) - k]
+                        other = other[rough[q, other] >= least - 1e-9]
+                    score = (x[other] * y[q]).sum(axis=1) / (lengths[other] * own_lengths[q])
+                    best = np.lexsort((ids[other], -score))[:k]
+                    out[0] += [int(own[q])] * len(best)
+                    out[1] += ids[other[best]].tolist()
+                    out[2] += score[best].tolist()
         return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.float64())})
 
     return rank

@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from fxsavings.llm.decontamination import leaked_items, without_leaks
 from fxsavings.llm.main_text import main_texts, page_blocks
-from fxsavings.llm.nearest import nearest_neighbours
+from fxsavings.llm.nearest import _rank, nearest_neighbours
 from fxsavings.llm.quality import fit, document_features, good_documents, quality_scores
 
 
@@ -70,6 +72,27 @@ def test_nearest_vectors(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def _bucket(ids, x):
+    return pa.table({"bucket": np.zeros(len(ids), np.int64), "vec_id": np.array(ids, np.int64), "raw": pa.array([r.tobytes() for r in x.astype(np.float32)], pa.binary())})
+
+
+def test_crowded_bucket_is_ranked_in_blocks():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 4)).astype(np.float32)
+    x[:2000] = x[0]  # copies
+    table, asked = _bucket(range(6000), x), _bucket(range(0, 6000, 2), x[::2])
+    tracemalloc.start()
+    found = _rank(5, 1 << 18)(table, asked).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6  # all pairs at once take 144 MB
+    assert len(found) == 3000 * 5
+    assert found[found.query_id == 2].vec_id.tolist() == [0, 1, 3, 4, 5]
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    for q in (2000, 3500, 5998):
+        assert np.allclose(found[found.query_id == q].score, np.sort(np.delete(unit @ unit[q], q))[::-1][:5])
+
+
 def test_page_blocks():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Menu</a></nav><div class="top ad">Buy</div>
     <article><header><h1>Head &amp; more</h1></header><p><b>One  <i>two</i><br>three<p>a < b &eacute;</p><script>"</p>"</script><!-- no -->
