@@ -113,18 +113,20 @@ def _rank(k: int, cells: int = _CELLS):
             rows = _first_copies(ids, raw, k)
             ids, x = ids[rows], matrix(raw.take(pa.array(rows)))
             lengths = np.sqrt((x * x).sum(axis=1))
+            first = np.flatnonzero(np.r_[True, np.diff(ids) != 0])
             block = max(1, cells // len(ids))
             for at in range(0, len(asked[bucket][0]), block):
                 own, y = asked[bucket][0][at : at + block], matrix(asked[bucket][1].slice(at, block))
                 own_lengths = np.sqrt((y * y).sum(axis=1))
                 rough = (y @ x.T) / own_lengths[:, None] / lengths
+                nearest = np.where(ids[first] == own[:, None], -np.inf, np.maximum.reduceat(rough, first, axis=1))  # of each id
+                # The product above may round equal vectors apart.
+                least = np.partition(nearest, len(first) - k, axis=1)[:, len(first) - k] - 1e-9 if len(first) > k else np.full(len(own), -np.inf)
                 for q in range(len(own)):
-                    other = np.flatnonzero(ids != own[q])
-                    if len(other) > k:  # the product above may round equal vectors apart
-                        least = np.partition(rough[q, other], len(other) - k)[len(other) - k]
-                        other = other[rough[q, other] >= least - 1e-9]
+                    other = np.flatnonzero((rough[q] >= least[q]) & (ids != own[q]))
                     score = (x[other] * y[q]).sum(axis=1) / (lengths[other] * own_lengths[q])
-                    best = np.lexsort((ids[other], -score))[:k]
+                    best = np.lexsort((ids[other], -score))
+                    best = best[np.sort(np.unique(ids[other[best]], return_index=True)[1])[:k]]
                     out[0] += [int(own[q])] * len(best)
                     out[1] += ids[other[best]].tolist()
                     out[2] += score[best].tolist()

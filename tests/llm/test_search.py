@@ -93,6 +93,14 @@ def test_crowded_bucket_is_ranked_in_blocks():
         assert np.allclose(found[found.query_id == q].score, np.sort(np.delete(unit @ unit[q], q))[::-1][:5])
 
 
+def test_repeated_ids_take_one_place():
+    angles = [(1, 0.0), *((2, 0.01 * i) for i in range(1, 9)), (3, 0.2), (4, 0.3), (4, 0.9), (5, 0.4), (6, 0.5), (7, 0.6)]
+    x = np.array([[math.cos(a), math.sin(a)] for _, a in angles])
+    found = _rank(5)(_bucket([i for i, _ in angles], x), _bucket([1], x[:1])).to_pandas()
+    assert found.vec_id.tolist() == [2, 3, 4, 5, 6]
+    assert np.allclose(found.score, np.cos([0.01, 0.2, 0.3, 0.4, 0.5]))
+
+
 def test_page_blocks():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Menu</a></nav><div class="top ad">Buy</div>
     <article><header><h1>Head &amp; more</h1></header><p><b>One  <i>two</i><br>three<p>a < b &eacute;</p><script>"</p>"</script><!-- no -->
