@@ -12,6 +12,10 @@ Each part ranks on its own, its queries in blocks of at most ``_CELLS`` cosines,
 compares copies of one vector only once: of equal vectors no more than the ``k + 1``
 smallest ids can be among the nearest.  Only the nearest few of each part are passed on.
 
+A query whose fullest bucket part holds fewer than ``_ENOUGH`` other ids, as in a small
+table or with a rare length, is compared with every vector of its length instead,
+in slices of ``_SLICE_ROWS`` vectors.
+
 Defined results: vectors that are null, zero or hold null or non-finite numbers
 take no part; only vectors of equal length compare; a query's own id is never
 its neighbour; repeated ids count once, with the nearest of their vectors.
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxsavings.llm.stages import read_table
+from fxsavings.llm.stages import read_table, stage
 
 TABLES = 16
 PROBES = 6
@@ -32,6 +36,8 @@ NEIGHBOURS = 5
 _BUCKET_ROWS = 200_000
 _GROUP_BYTES = 32 << 20
 _CELLS = 4 << 20
+_ENOUGH = 100
+_SLICE_ROWS = 5000
 
 
 def _rotated(x: np.ndarray, table: int) -> np.ndarray:
@@ -54,27 +60,58 @@ def nearest_axes(x: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")[:, :probes]
 
 
+def _by_width(batch: pa.RecordBatch):
+    """Vectors of equal length, the length, and which rows of the batch they are."""
+    width = np.diff(batch.column(1).offsets.to_numpy())
+    for n in np.unique(width):
+        rows = np.flatnonzero(width == n)
+        yield int(n), rows, np.stack([batch.column(1)[int(i)].values.to_numpy() for i in rows]).astype(np.float32)
+
+
+def _filed(batch: pa.RecordBatch, parts: list, buckets: list, rows: list, raw: list) -> pa.RecordBatch:
+    """The filed rows; those of queries also name the vector they belong to."""
+    rest = [batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, *range(2, batch.num_columns))]
+    columns = [pa.array(parts, pa.int32()), pa.array(buckets, pa.int64()), pa.array(raw, pa.binary()), *rest]
+    return pa.record_batch(columns, names=["part", "bucket", "raw", "vec_id", "vector"][: len(columns)])
+
+
 def _file(query: bool, tables: int, probes: int, splits: int, groups: int):
+    """Deal vectors to the buckets of their nearest axes."""
+
     def deal(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            width = np.diff(batch.column(1).offsets.to_numpy())
-            for n in np.unique(width):
-                own = np.flatnonzero(width == n)
-                x = np.stack([batch.column(1)[int(i)].values.to_numpy() for i in own]).astype(np.float32)
+            for n, own, x in _by_width(batch):
                 unit = x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
                 raw = [r.tobytes() for r in x]
                 out: list[list] = [[], [], [], []]
                 for table in range(tables):
                     axes = nearest_axes(unit, table, probes if query else 1)
                     for k, row in enumerate(axes.tolist()):
-                        doc = int(ids[own[k]])
-                        for split in range(splits) if query else [doc % splits]:
+                        for split in range(splits) if query else [int(ids[own[k]]) % splits]:
                             for axis in row:
-                                bucket = ((int(n) * tables + table) * 2 * x.shape[1] + axis) * splits + split
-                                for column, v in zip(out, (bucket % groups, bucket, doc, raw[k])):
+                                bucket = ((n * tables + table) * 2 * n + axis) * splits + split
+                                for column, v in zip(out, (bucket % groups, bucket, int(own[k]), raw[k])):
                                     column.append(v)
-                yield pa.record_batch([pa.array(out[0], pa.int32()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int64()), pa.array(out[3], pa.binary())], names=["part", "bucket", "vec_id", "raw"])
+                yield _filed(batch, *out)
+
+    return deal
+
+
+def _slice(query: bool, slices: dict[int, range]):
+    """Deal vectors to one slice of their length, and queries to all of them."""
+
+    def deal(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for n, own, x in _by_width(batch):
+                out: list[list] = [[], [], [], []]
+                parts = slices.get(n, range(0))
+                for i, r in zip(own.tolist(), x):
+                    for part in parts if query or not parts else [parts[int(ids[i]) % len(parts)]]:
+                        for column, v in zip(out, (part, part, i, r.tobytes())):
+                            column.append(v)
+                yield _filed(batch, *out)
 
     return deal
 
@@ -91,32 +128,37 @@ def _first_copies(ids: np.ndarray, raw: pa.Array, k: int) -> np.ndarray:
 
 
 def _rank(k: int, cells: int = _CELLS):
-    """Within each bucket, the ``k`` nearest candidates of every query."""
+    """Within each bucket, the ``k`` nearest candidates of every query, and how many ids it met."""
 
     def by_bucket(table: pa.Table):
         bucket = table["bucket"].to_numpy()
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0]) if len(order) else np.empty(0, int)
-        ids, raw = table["vec_id"].to_numpy(), table["raw"].combine_chunks()
+        raw = table["raw"].combine_chunks()
         for i, j in zip(cuts, np.r_[cuts[1:], len(order)]):
-            yield int(bucket[order[i]]), ids[order[i:j]], raw.take(pa.array(order[i:j]))
+            yield int(bucket[order[i]]), order[i:j], raw.take(pa.array(order[i:j]))
 
     def matrix(raw) -> np.ndarray:
         return np.frombuffer(b"".join(raw.to_pylist()), np.float32).reshape(len(raw), -1).astype(np.float64)
 
     def rank(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        asked = {b: (ids, raw) for b, ids, raw in by_bucket(queries)}
-        out: list[list] = [[], [], []]
-        for bucket, ids, raw in by_bucket(candidates):
+        asked = {b: (rows, raw) for b, rows, raw in by_bucket(queries)}
+        query_ids, vectors, known = queries["vec_id"].to_numpy(), queries["vector"].to_numpy(), candidates["vec_id"].to_numpy()
+        out: list[list] = [[], [], [], [], []]
+        for bucket, rows, raw in by_bucket(candidates):
             if bucket not in asked:
                 continue
+            ids = known[rows]
+            present = np.unique(ids)
             rows = _first_copies(ids, raw, k)
             ids, x = ids[rows], matrix(raw.take(pa.array(rows)))
             lengths = np.sqrt((x * x).sum(axis=1))
             first = np.flatnonzero(np.r_[True, np.diff(ids) != 0])
             block = max(1, cells // len(ids))
             for at in range(0, len(asked[bucket][0]), block):
-                own, y = asked[bucket][0][at : at + block], matrix(asked[bucket][1].slice(at, block))
+                places, y = asked[bucket][0][at : at + block], matrix(asked[bucket][1].slice(at, block))
+                own = query_ids[places]
+                met = len(present) - np.isin(own, present)
                 own_lengths = np.sqrt((y * y).sum(axis=1))
                 rough = (y @ x.T) / own_lengths[:, None] / lengths
                 nearest = np.where(ids[first] == own[:, None], -np.inf, np.maximum.reduceat(rough, first, axis=1))  # of each id
@@ -127,10 +169,12 @@ def _rank(k: int, cells: int = _CELLS):
                     score = (x[other] * y[q]).sum(axis=1) / (lengths[other] * own_lengths[q])
                     best = np.lexsort((ids[other], -score))
                     best = best[np.sort(np.unique(ids[other[best]], return_index=True)[1])[:k]]
-                    out[0] += [int(own[q])] * len(best)
-                    out[1] += ids[other[best]].tolist()
-                    out[2] += score[best].tolist()
-        return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.float64())})
+                    for column, v in zip(out, (own[q], vectors[places[q]], met[q])):
+                        column += [int(v)] * len(best)
+                    out[3] += ids[other[best]].tolist()
+                    out[4] += score[best].tolist()
+        kinds = {"query_id": pa.int64(), "vector": pa.int64(), "met": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+        return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), out)})
 
     return rank
 
@@ -141,22 +185,41 @@ def _usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
+def _nearest(found: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The ``k`` nearest ids for each value of ``keys``, and the most ids met in one part."""
+    once = found.groupBy(*keys, "vec_id").agg(F.max("score").alias("score"), F.max("met").alias("met"))
+    own = Window.partitionBy(*keys)
+    ranked = once.withColumn("met", F.max("met").over(own)).withColumn("rank", F.row_number().over(own.orderBy(F.desc("score"), "vec_id")))
+    return ranked.where(F.col("rank") <= k)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest ``k`` found for each query.
 
     Both inputs have ``vec_id`` and ``embedding``.  Ties go to the smaller id.
     """
     usable = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where(F.col("vec_id").isNotNull() & _usable("embedding"))
-    n, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    vectors, queries = usable(vectors), usable(queries).withColumn("vector", F.xxhash64("embedding"))
+    sizes = {r[0]: r[1] for r in vectors.groupBy(F.size("embedding")).count().collect()}
+    n, width = sum(sizes.values()), max(sizes, default=1)
     splits = 1 + n // (3 * _BUCKET_ROWS)  # enough even if a third of all vectors share a bucket
-    groups = 1 + n * tables * (4 * max(1, width) + 16) // _GROUP_BYTES
-    schema = "part int, bucket long, vec_id long, raw binary"
-    filed = usable(vectors).mapInArrow(_file(False, tables, probes, splits, groups), schema)
-    asked = usable(queries).mapInArrow(_file(True, tables, probes, splits, groups), schema)
-    found = filed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_rank(k), "query_id long, vec_id long, score double")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    groups = 1 + n * tables * (4 * width + 16) // _GROUP_BYTES
+
+    def search(deal, *how) -> DataFrame:
+        schema = "part int, bucket long, raw binary, vec_id long"
+        filed, asked = vectors.mapInArrow(deal(False, *how), schema), queries.mapInArrow(deal(True, *how), f"{schema}, vector long")
+        return filed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_rank(k), "query_id long, vector long, met long, vec_id long, score double")
+
+    found = stage(_nearest(search(_file, tables, probes, splits, groups), ["query_id", "vector"], k), "near-vectors").drop("rank")
+    served = found.where(F.col("met") >= _ENOUGH).select(F.col("query_id").alias("vec_id"), "vector").distinct()
+    queries = queries.join(served, ["vec_id", "vector"], "left_anti").select("vec_id", "embedding", "vector")
+    slices, at = {}, 0
+    for size in sorted(r[0] for r in queries.select(F.size("embedding")).distinct().collect() if r[0] in sizes):
+        slices[size] = range(at, at := at + 1 + sizes[size] // _SLICE_ROWS)
+    if slices:
+        vectors = vectors.where(F.size("embedding").isin(list(slices)))
+        found = found.unionByName(search(_slice, slices))
+    return _nearest(found, ["query_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
 def sampled_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_nearest_vectors(spark):
 
 
 def _bucket(ids, x):
-    return pa.table({"bucket": np.zeros(len(ids), np.int64), "vec_id": np.array(ids, np.int64), "raw": pa.array([r.tobytes() for r in x.astype(np.float32)], pa.binary())})
+    return pa.table({"bucket": np.zeros(len(ids), np.int64), "vec_id": np.array(ids, np.int64), "vector": np.arange(len(ids)), "raw": pa.array([r.tobytes() for r in x.astype(np.float32)], pa.binary())})
 
 
 def test_crowded_bucket_is_ranked_in_blocks():
@@ -93,6 +93,21 @@ def test_crowded_bucket_is_ranked_in_blocks():
         assert np.allclose(found[found.query_id == q].score, np.sort(np.delete(unit @ unit[q], q))[::-1][:5])
 
 
+def test_few_or_rare_vectors_are_searched_in_full(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(12)] + [(100 + i, rng.normal(size=48).tolist()) for i in range(4)] + [(0, rng.normal(size=48).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, table).collect()
+    unit = [(i, np.array(v, np.float32).astype(float) / np.linalg.norm(np.array(v, np.float32).astype(float))) for i, v in rows]
+    for q in {i for i, _ in rows}:
+        score = {}
+        for i, v in unit:
+            for j, w in unit:
+                if i == q != j and len(v) == len(w):
+                    score[j] = max(score.get(j, -1), v @ w)
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == sorted(score, key=lambda j: -score[j])[:5]
+
+
 def test_repeated_ids_take_one_place():
     angles = [(1, 0.0), *((2, 0.01 * i) for i in range(1, 9)), (3, 0.2), (4, 0.3), (4, 0.9), (5, 0.4), (6, 0.5), (7, 0.6)]
     x = np.array([[math.cos(a), math.sin(a)] for _, a in angles])
