@@ -39,29 +39,32 @@ _GROUP_PAGES = 1000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?(?:>|\Z)", re.S)
 _BLANK = re.compile(r"\s+")
-_NAMES = re.compile(r"""(?:\bclass|\bid|\brole)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MAIN = {"article", "main"}
 _RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "math", "object"}
 _DROPPED = _RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "figcaption"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Words in class, id or role that mark a part of the page other than its text.
+# Names in class, id or role that mark a part of the page other than its text.
 _ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+_ASIDE |= {"ad-banner", "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent", "cookie-notice", "main-menu", "main-nav", "nav-menu", "page-footer", "page-header", "related-posts", "share-buttons", "side-bar", "site-footer", "site-header", "site-nav", "social-links", "widget-area"}
 
 
 def _is_aside(attributes: str) -> bool:
-    return any(w in _ASIDE for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+    return any(w.replace("_", "-") in _ASIDE for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
 
 
-def page_blocks(html: str) -> list[tuple[str, bool]]:
+def page_blocks(html: str, keep_articles: bool = False) -> list[tuple[str, bool]]:
     """Blocks of visible text in page order, and whether each is declared main text.
 
-    If any main text is declared, the blocks outside it are left out.
+    If any main text is declared, the blocks outside it are left out.  ``main``
+    counts wherever it stands.  An article inside a dropped element may be a
+    comment or a teaser; it stays, beside the other text, if the page declares nothing else.
     """
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, dropped, main
-    at, dropped, main, declared = 0, False, False, False
+    at, dropped, main, declared, hidden = 0, False, False, False, False
 
     def flush():
         text = _BLANK.sub(" ", unescape("".join(parts))).strip()
@@ -94,6 +97,9 @@ def page_blocks(html: str) -> list[tuple[str, bool]]:
             # The header of an article holds its title.
             off = name in _DROPPED and not (main and name in ("header", "figcaption"))
             off = dropped or off or (name not in ("html", "body") and name not in _MAIN and _is_aside(found[3]))
+            if off and (name == "main" or (keep_articles and name == "article")):
+                off = False
+            hidden |= off and name == "article"
             if name in _RAW:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
@@ -102,7 +108,9 @@ def page_blocks(html: str) -> list[tuple[str, bool]]:
             dropped, main = off, inside
             declared |= inside and not off
     flush()
-    texts = [b for b in blocks if b[1]] if declared else blocks
+    if hidden and not declared:
+        return page_blocks(html, keep_articles=True)
+    texts = [b for b in blocks if b[1]] if declared and not keep_articles else blocks
     return texts or blocks
 
 

@@ -125,6 +125,16 @@ def test_page_blocks():
     assert page_blocks("plain <b>text") == [("plain text", False)]
 
 
+def test_only_whole_names_drop_an_element():
+    texts = lambda page: [t for t, _ in page_blocks(page)]
+    assert texts('<div class="no-sidebar"><article><div class="article-header">Title</div>text</article></div>') == ["Title", "text"]
+    assert texts('<div class="x site_header">menu</div><div data-id="ad">text</div><p id=comments>nice</p>') == ["text"]
+    assert texts('<div class="widget"><main>text</main></div><p>other</p>') == ["text"]
+    assert texts('<form><article>text</article></form>') == ["text"]
+    assert texts('<p>text</p><div class="related"><article>teaser</article></div>') == ["text", "teaser"]
+    assert texts('<article>text</article><div id="comments"><article>nice</article></div>') == ["text"]
+
+
 def test_site_boilerplate_goes_and_articles_stay(spark):
     frame = "<div>Welcome to the site of all good things</div><div>{}</div><div>Write to us about anything you may like</div>"
     own = [f"page {i} says {chr(97 + i)} of number {i}" for i in range(5)]
