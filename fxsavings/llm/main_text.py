@@ -2,16 +2,16 @@
 
 A page is cut into blocks of text.  Scripts, styles, forms, menus, headers,
 footers, sidebars, notices, adverts and reader comments go by their markup.
-What is boilerplate only because the site repeats it is found by a suffix array
-over each host: the token streams of its pages stand one after another, their
-suffixes are sorted by leading words, and runs of ``RUN`` words or more that
-stand on ``PAGES`` or more different pages are removed.  Unique runs stay, and so
-does everything inside an element that declares the main text (``article``,
+What is boilerplate only because the site repeats it is found by counting: every
+page lists the runs of ``RUN`` words outside its declared main text, and runs that
+stand on ``PAGES`` or more different pages of a host are removed.  Unique runs stay,
+and so does everything inside an element that declares the main text (``article``,
 ``main``), since articles may well quote each other.  A page that repeats as a
 whole is a copy, not boilerplate, and stays too.
 
-Hosts are dealt over groups of pages; one with more than ``_HOST_PAGES`` pages is
-split, and each part finds what its own pages repeat.
+Runs are counted over the whole host.  To take them out, pages are dealt over groups;
+a host with more than ``_HOST_PAGES`` pages is split, and each part gets the repeated
+runs that its own pages hold.  Runs are compared by 64-bit hashes.
 
 Defined results: null and empty pages give an empty text; a null url is a host
 of its own; unclosed elements end with the element around them; repeated rows
@@ -20,6 +20,7 @@ stay and count as one page when repetitions are counted.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from html import unescape
@@ -29,13 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsavings.llm.stages import read_table, stage
-from fxsavings.llm.suffix_dedup import multikey_order
+from fxsavings.llm.stages import read_table, stage, text_groups
 
 RUN = 6  # words
 PAGES = 3
 _HOST_PAGES = 1000
 _GROUP_PAGES = 1000
+_BATCH_BYTES = 16 << 20
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?(?:>|\Z)", re.S)
 _BLANK = re.compile(r"\s+")
@@ -54,10 +55,10 @@ def _is_aside(attributes: str) -> bool:
     return any(w.replace("_", "-") in _ASIDE for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split())
 
 
-def page_blocks(html: str, keep_articles: bool = False) -> list[tuple[str, bool]]:
-    """Blocks of visible text in page order, and whether each is declared main text.
+def _all_blocks(html: str, keep_articles: bool = False) -> tuple[list[tuple[str, bool]], bool]:
+    """Blocks of visible text in page order with whether each is declared main text, and whether only those count.
 
-    If any main text is declared, the blocks outside it are left out.  ``main``
+    If any main text is declared, the blocks outside it do not count.  ``main``
     counts wherever it stands.  An article inside a dropped element may be a
     comment or a teaser; it stays, beside the other text, if the page declares nothing else.
     """
@@ -109,33 +110,47 @@ def page_blocks(html: str, keep_articles: bool = False) -> list[tuple[str, bool]
             declared |= inside and not off
     flush()
     if hidden and not declared:
-        return page_blocks(html, keep_articles=True)
-    texts = [b for b in blocks if b[1]] if declared and not keep_articles else blocks
-    return texts or blocks
-
-
-def _repeated(streams: list[np.ndarray], hosts: np.ndarray) -> list[np.ndarray]:
-    """Per page, which words lie in runs that several pages of its host share."""
-    lengths = np.array([len(s) for s in streams])
-    covered = [np.zeros(n, bool) for n in lengths]
-    seen: dict[tuple, int] = {}
-    first = np.array([seen.setdefault((int(h), s.tobytes()), i) for i, (h, s) in enumerate(zip(hosts, streams))], np.int64)
-    use = np.flatnonzero((first == np.arange(len(streams))) & (lengths >= RUN))
-    if not len(use):
-        return covered
-    words = np.concatenate([streams[i] for i in use])
-    page = np.repeat(use, lengths[use])
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths[use]) - lengths[use], lengths[use])
-    starts = np.flatnonzero(place + RUN <= lengths[page])
-    order, new = multikey_order([hosts[page[starts]].astype(np.int64), *(words[starts + k] for k in range(RUN))])
-    run = np.cumsum(new) - 1
-    pairs = np.unique(np.column_stack([run, page[starts[order]]]), axis=0)
-    shared = np.bincount(pairs[:, 0], minlength=run[-1] + 1) >= PAGES
-    for s in starts[order[shared[run]]].tolist():
-        covered[page[s]][place[s] : place[s] + RUN] = True
-    for i, j in enumerate(first.tolist()):
-        covered[i] = covered[j]
-    return covered
+        return _all_blocks(html, keep_articles=True)
+    return blocks, declared and not keep_articles and any(main for _, main in blocks)
+
+
+def page_blocks(html: str) -> list[tuple[str, bool]]:
+    """The blocks that count as text of the page, and whether each is declared main text."""
+    blocks, only_main = _all_blocks(html)
+    return [b for b in blocks if b[1] or not only_main]
+
+
+def _run_hashes(blocks: list[tuple[str, bool]], host: int) -> np.ndarray:
+    """Of each run of ``RUN`` words outside the main text, a hash that differs between hosts."""
+    words = np.array([zlib.crc32(w.encode()) for text, main in blocks if not main for w in text.split(" ")], np.uint64)
+    n = max(0, len(words) - RUN + 1)
+    found = np.full(n, host & (2**64 - 1), np.uint64)
+    for k in range(RUN):
+        found = (found ^ words[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(29)
+    return found.view(np.int64)
+
+
+def _list_runs(batches):
+    """``run, page, part`` of the runs of every page; ``PAGES`` pages of a batch are enough for each run and part."""
+    for batch in text_groups(batches, "html", _BATCH_BYTES):
+        runs, pages, parts = [np.empty(0, np.int64)], [], []
+        for part, host, html in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            blocks, _ = _all_blocks(html or "")
+            runs.append(np.unique(_run_hashes(blocks, host)))
+            text = "\n".join(t for t, _ in blocks).encode()
+            pages.append(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True))
+            parts.append(part)
+        sizes = [len(r) for r in runs[1:]]
+        run, page, part = np.concatenate(runs), np.repeat(np.array(pages, np.int64), sizes), np.repeat(np.array(parts, np.int64), sizes)
+        order = np.lexsort((page, part, run))
+        run, page, part = run[order], page[order], part[order]
+        new = np.r_[True, (np.diff(run) != 0) | (np.diff(part) != 0)][: len(run)]
+        differs = new | np.r_[True, np.diff(page) != 0][: len(run)]
+        run, page, part, new = run[differs], page[differs], part[differs], new[differs]
+        starts = np.flatnonzero(new)
+        kept = np.arange(len(run)) - np.repeat(starts, np.diff(np.r_[starts, len(run)])) < PAGES
+        yield pa.record_batch([pa.array(run[kept]), pa.array(page[kept]), pa.array(part[kept])], names=["run", "page", "part"])
 
 
 def _long_stretches(off: np.ndarray) -> np.ndarray:
@@ -149,11 +164,17 @@ def _long_stretches(off: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _extract(table: pa.Table) -> pa.Table:
+def _extract(table: pa.Table, repeated: pa.Table) -> pa.Table:
+    """Texts of the pages of a part, without the repeated runs."""
+    shared = np.unique(repeated["run"].to_numpy())
     pages = [page_blocks(h.as_py() or "") for h in table["html"]]
-    open_words = [[w for text, main in blocks if not main for w in text.split(" ")] for blocks in pages]
-    streams = [np.array([zlib.crc32(w.encode()) for w in words], np.uint32) for words in open_words]
-    covered = _repeated(streams, table["host"].to_numpy())
+    covered = []
+    for blocks, host in zip(pages, table["host"].to_pylist()):
+        hit = np.isin(_run_hashes(blocks, host), shared)
+        gone = np.zeros(sum(len(text.split(" ")) for text, main in blocks if not main), bool)
+        for k in range(RUN if len(hit) else 0):
+            gone[k : k + len(hit)] |= hit
+        covered.append(gone)
     texts = []
     for blocks, gone in zip(pages, covered):
         at, kept = 0, []
@@ -182,8 +203,11 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     groups = 1 + pages.count() // _GROUP_PAGES
     split = F.pmod("own", F.coalesce("splits", F.lit(1)))
     dealt = keyed.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("host", split), F.lit(groups)))
+    listed = dealt.select("part", "host", "html").mapInArrow(_list_runs, "run long, page long, part long")
+    counted = listed.groupBy("run").agg(F.collect_set("page").alias("pages"), F.collect_set("part").alias("parts"))
+    repeated = counted.where(F.size("pages") >= PAGES).select(F.explode("parts").alias("part"), "run")
     schema = dealt.select("row", F.lit("").alias("text")).schema
-    return dealt.select("part", "host", "row", "html").groupBy("part").applyInArrow(_extract, schema)
+    return dealt.select("part", "host", "row", "html").groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(_extract, schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

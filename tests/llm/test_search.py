@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from fxsavings.llm.decontamination import leaked_items, without_leaks
+from fxsavings.llm import main_text
 from fxsavings.llm.main_text import main_texts, page_blocks
 from fxsavings.llm.nearest import _rank, nearest_neighbours
 from fxsavings.llm.quality import fit, document_features, good_documents, quality_scores
@@ -145,3 +146,15 @@ def test_site_boilerplate_goes_and_articles_stay(spark):
     texts = {r.page_id: r.text for r in found}
     assert len(found) == len(pages) and [texts[i] for i in range(5)] == own
     assert texts[10] == texts[13] == "the same long passage in every single article here" and texts[20] == texts[21] == ""
+
+
+def test_repeats_are_counted_over_the_whole_host(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "_HOST_PAGES", 4)
+    monkeypatch.setattr(main_text, "_GROUP_PAGES", 4)
+    notice, own = "<div>This site will be closed on the next holiday</div>", "text {0} a{0} b{0} c{0} d{0} e{0}"
+    pages = [(i, f"https://large.example/{i}", f"<p>{own.format(i)}</p>" + notice * (i % 12 == 0)) for i in range(48)]
+    pages += [(100 + i, f"https://small.example/{i}", f"<{'article' if i > 1 else 'p'}>{own.format(i)}</{'article' if i > 1 else 'p'}>{notice}") for i in range(5)]
+    pages += [(200 + i, f"https://pair.example/{i}", f"<p>{own.format(i)}</p>{notice}") for i in range(2)]
+    texts = dict(main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).select("row.page_id", "text").collect())
+    assert all(texts[i] == own.format(i % 100) for i in texts if i < 200)
+    assert all("closed" in texts[i] for i in (200, 201)) and len(texts) == len(pages)
