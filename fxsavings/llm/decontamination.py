@@ -7,13 +7,16 @@ letters, marks and digits).  The document may be of any length.
 Search: each item keeps a MinHash sketch, its shingles with the smallest hash
 values.  Items are partitioned by size, and the sketch of a partition is one
 shingle longer than what its largest item may miss.  A document with enough of
-an item therefore holds a shingle of its sketch, so the search loses nothing:
-document shingles are looked up in the sketches, and each hit is verified on the
-exact shingles.  Everything runs as column expressions and joins.
-
-Defined results: null texts hold no words; items under five words have no
-shingle and never match; a repeated item id with another text is an item of its
-own; rows that share a document id are judged apart.
+an item therefore holds a shingle of its sketch, so the search loses nothing.
+One pass looks up the shingles of all documents in those of the items; documents
+that met a sketch are verified on the exact number of the item's shingles they
+hold.  Everything runs as column expressions and joins; shingles are compared by
+64-bit hashes.
+
+Defined results: null texts hold no words; a text of one to four words is one
+shingle, so such an item is found in documents that consist of it; a repeated
+item id with another text is an item of its own; rows that share a document id
+are judged apart, and those without an id are found like others.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxsavings.llm.stages import read_table, stage
+from fxsavings.llm.stages import broadcast_if_small, read_table, stage
 
 SHINGLE = 5
 CONTAINMENT = 0.8
@@ -31,46 +34,35 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _shingles(words: str, make) -> Column:
-    """``make`` applied to every run of ``SHINGLE`` words; null if the text has fewer."""
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - (SHINGLE - 1)), lambda i: make(F.slice(words, i, SHINGLE)))
-    return F.when(F.size(words) >= SHINGLE, runs)
-
+def _shingles(words: str) -> Column:
+    """Hashes of all runs of ``SHINGLE`` words; of the whole text if it has fewer; null if it has none."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
+    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE))))
 
-def _text_shingles(words: str) -> Column:
-    return F.array_distinct(_shingles(words, lambda run: F.array_join(run, " ")))
 
-
-def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``item_id``, its exact ``shingles`` and the ``sketch`` of hashes to look up."""
-    known = items.select(F.col("item_id").cast("long"), _words("text").alias("words")).where(F.size("words") >= SHINGLE).distinct()
-    found = known.select("item_id", _text_shingles("words").alias("shingles"), F.array_sort(F.array_distinct(_shingles("words", F.xxhash64))).alias("hashes"))
+def item_shingles(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """``item``, ``item_id``, number ``n`` and ``hash`` of each item's shingles, and whether its sketch holds them."""
+    worded = items.select(F.col("item_id").cast("long"), _words("text").alias("words"))
+    known = worded.select("item_id", F.array_sort(F.array_distinct(_shingles("words"))).alias("hashes")).where("hashes is not null").distinct()
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("hashes"))) + 1) - 1  # of the item's size partition
-    length = F.floor(largest * F.lit(1 - containment) + F.lit(1e-9)) + 1
-    return found.select("item_id", "shingles", F.slice("hashes", F.lit(1), length.cast("int")).alias("sketch"))
+    sketch = F.floor(largest * F.lit(1 - containment) + F.lit(1e-9)) + 1
+    each = known.select(F.xxhash64("item_id", "hashes").alias("item"), "item_id", F.size("hashes").alias("n"), sketch.alias("sketch"), F.posexplode("hashes").alias("place", "hash"))
+    return each.select("item", "item_id", "n", "hash", (F.col("place") < F.col("sketch")).alias("in_sketch"))
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, keys: list[str], containment: float = CONTAINMENT) -> DataFrame:
     """``keys``, ``item_id``, ``matched`` and ``containment`` of every leak.
 
     ``keys`` name the columns of ``docs`` that identify a row; ``text`` is searched.
-    The sketches and the hits are written out first: Spark then knows their size
-    and broadcasts them only if they are small.
+    The items' shingles are written out first: they are broadcast only if they are few.
     """
-    known = stage(item_sketches(items, containment), "item-sketches").withColumn("item", F.xxhash64("item_id", "shingles"))
-    sketches = known.select("item", F.explode("sketch").alias("hash"))
+    known = broadcast_if_small(stage(item_shingles(items, containment), "item-shingles"))
     worded = docs.select(*keys, _words("text").alias("words"))
-    hashed = worded.select(*keys, F.explode(_shingles("words", F.xxhash64)).alias("hash"))
-    hits = stage(hashed.join(sketches, "hash").select(*keys, "item").distinct(), "sketch-hits")
-
-    wanted = hits.groupBy(*keys).agg(F.collect_set("item").alias("wanted"))
-    full = docs.join(wanted, keys).select(*keys, "wanted", _words("text").alias("words"))
-    # Only shingles of sketched items matter, so a long text is cut down before it is compared.
-    exact = full.select(*keys, "wanted", F.explode(_text_shingles("words")).alias("shingle"))
-    parts = known.select("item", "item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    found = exact.join(parts, "shingle").where(F.array_contains("wanted", F.col("item")))
-    counted = found.groupBy(*keys, "item", "item_id", "n").agg(F.countDistinct("shingle").alias("matched"))
-    return counted.where(F.col("matched") >= F.col("n") * containment - 1e-9).select(*keys, "item_id", "matched", (F.col("matched") / F.col("n")).alias("containment"))
+    hashed = worded.select(*keys, F.explode(_shingles("words")).alias("hash"))
+    met = hashed.join(known, "hash").groupBy(*keys, "item", "item_id", "n")
+    counted = met.agg(F.countDistinct("hash").alias("matched"), F.max("in_sketch").alias("in_sketch"))
+    leaks = counted.where(F.col("in_sketch") & (F.col("matched") >= F.col("n") * containment - 1e-9))
+    return leaks.select(*keys, "item_id", "matched", (F.col("matched") / F.col("n")).alias("containment"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,4 +77,4 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_id"), F.xxhash64("text").alias("_text")]
     leaks = leaked_items(docs.select(*keys, "text"), items, ["_id", "_text"]).select("_id", "_text").distinct()
     rows = docs.select(*keys, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(stage(leaks, "leaks"), ["_id", "_text"], "left_anti").select("row.*")
+    return rows.join(broadcast_if_small(stage(leaks, "leaks")), ["_id", "_text"], "left_anti").select("row.*")

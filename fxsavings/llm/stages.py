@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxsavings.config import shared_work_dir, table_path
 
@@ -35,12 +37,17 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """A staged table of narrow rows, marked for broadcast if it has few enough of them."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def text_groups(
     batches: Iterable[pa.RecordBatch], text_col: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``max_bytes`` of text (one row at least)."""
     for batch in batches:
-        sizes = [len(t) if t is not None else 0 for t in batch.column(text_col).cast(pa.large_binary()).to_pylist()]
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text_col))), 0).to_pylist()
         start = total = 0
         for i, n in enumerate(sizes):
             if total and total + n > max_bytes:

@@ -39,12 +39,12 @@ def test_leaks_equal_brute_force(spark):
             words[rnd.randrange(len(words))] = "changed"
         around = [word() for _ in range(rnd.choice([0, 30, 3000]))]
         docs.append((i, " ".join(around + words + around).upper(), i))
-    docs += [(200, None, 0), (201, "", 0), (5, "other text", 0), (None, items[0][1], 0)]
-    runs = lambda t: {tuple(w[k : k + 5]) for w in [(t or "").lower().split()] for k in range(len(w) - 4)}
+    docs += [(200, None, 0), (201, "", 0), (5, "other text", 0), (None, items[0][1], 0), (202, "Too short!", 0), (203, "not too short", 0)]
+    runs = lambda t: {tuple(w[k : k + 5]) for w in [(t or "").lower().replace("!", "").split()] if w for k in range(max(1, len(w) - 4))}
     wanted = {(d, i) for d, t, _ in docs for i, q in items for s in [runs(q)] if s and len(s & runs(t)) >= 0.8 * len(s) - 1e-9}
     table, known = spark.createDataFrame(docs, "doc_id long, text string, item_id long"), spark.createDataFrame(items, "item_id long, text string")
-    found = leaked_items(table.drop("item_id").na.fill(-1, ["doc_id"]), known, ["doc_id"]).collect()
-    assert {(None if r.doc_id == -1 else r.doc_id, r.item_id) for r in found} == wanted
+    found = leaked_items(table.drop("item_id"), known, ["doc_id"]).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted and (None, 0) in wanted and (202, 91) in wanted
     clean = without_leaks(table, known)
     assert clean.columns == table.columns
     assert sorted(r.doc_id for r in clean.where("doc_id <> 5").collect()) == sorted({d for d, *_ in docs} - {d for d, _ in wanted} - {None, 5})
