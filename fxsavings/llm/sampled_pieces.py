@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxsavings.llm.stages import read_table
+from fxsavings.llm.stages import read_table, text_groups
 
 MODEL = "piece_bpe_32k.model"
 SHARPNESS = 1.0
-_BATCH_CHARS = 3_000_000
+_SLICE_BYTES = 750_000  # of text encoded at a time: bounds the lattice's memory
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Ways to cut a text, finest first: letters from other characters, words, not at all.
 _CUTS = [re.compile(p) for p in (f" *[{_LATIN}]+| *[^ {_LATIN}]+| +", " +[^ ]*|[^ ]+", "(?s).+")]
@@ -223,16 +223,6 @@ def _sampler(*settings) -> PieceSampler:
     return _samplers[settings]
 
 
-def _slices(texts: list[str | None]):
-    start = total = 0
-    for i, t in enumerate(texts):
-        if total and total + len(t or "") > _BATCH_CHARS:
-            yield start, i
-            start, total = i, 0
-        total += len(t or "")
-    yield start, len(texts)
-
-
 def encode_sampled(docs: DataFrame, model_path: str, key_col: str = "doc_id", text_col: str = "text", ranked: bool = True, sharpness: float = SHARPNESS, seed: int = 0) -> DataFrame:
     """``docs`` with ``pieces``, the sampled piece ids, and ``restored``: whether they decode to the text.
 
@@ -242,20 +232,23 @@ def encode_sampled(docs: DataFrame, model_path: str, key_col: str = "doc_id", te
         settings = (file.read(), ranked, sharpness, seed)
     own = [c for c in docs.columns if c not in ("pieces", "restored")]
 
+    # A text column that is kept anyway goes to Python once.
+    sent = text_col in own and isinstance(docs.schema[text_col].dataType, T.StringType)
+    text_name = text_col if sent else "text to encode"
+
     def encode(batches):
         sampler = _sampler(*settings)
-        for batch in batches:
-            texts = batch.column(len(own)).to_pylist()
-            keys = batch.column(len(own) + 1).to_numpy(zero_copy_only=False)
-            for i, j in _slices(texts):
-                part = texts[i:j]
-                ids, counts = sampler.encode([t or "" for t in part], keys[i:j])
-                same = [None if t is None else t.encode() == d for t, d in zip(part, sampler.decode(ids, counts))]
-                offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([t is None for t in part] + [False]))
-                pieces = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
-                yield pa.record_batch([*(batch.column(k).slice(i, j - i) for k in range(len(own))), pieces, pa.array(same, pa.bool_())], names=[*own, "pieces", "restored"])
-
-    given = docs.select(*[F.col(f"`{c}`") for c in own], F.col(text_col).cast("string").alias("_text"), F.coalesce(F.col(key_col).cast("long"), F.lit(0)).alias("_key"))
+        for part in text_groups(batches, text_name, _SLICE_BYTES):
+            texts = part.column(part.schema.get_field_index(text_name)).to_pylist()
+            keys = part.column(part.num_columns - 1).to_numpy(zero_copy_only=False)
+            ids, counts = sampler.encode([t or "" for t in texts], keys)
+            same = [None if t is None else t.encode() == d for t, d in zip(texts, sampler.decode(ids, counts))]
+            offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([t is None for t in texts] + [False]))
+            pieces = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+            yield pa.record_batch([*(part.column(k) for k in range(len(own))), pieces, pa.array(same, pa.bool_())], names=[*own, "pieces", "restored"])
+
+    text = [] if sent else [F.col(f"`{text_col}`").cast("string").alias(text_name)]
+    given = docs.select(*[F.col(f"`{c}`") for c in own], *text, F.coalesce(F.col(key_col).cast("long"), F.lit(0)).alias("_key"))
     schema = T.StructType([*(docs.schema[c] for c in own), T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
     return given.mapInArrow(encode, schema)
 
