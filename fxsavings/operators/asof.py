@@ -19,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxsavings.config import materialize
-
 DAY_MS = 86_400_000
 
 # Largest exploded interval table that is broadcast (rows).  Rate histories
@@ -84,8 +82,6 @@ def asof_lookup(
         F.col("offset").alias("rate_offset"),
         *carry,
     )
-    # The history is decoded and sorted once, for the size check and the join.
-    iv = materialize(iv)
     start_day = _day(F.unix_millis("rate_valid_from"))
     closed_day = F.greatest(start_day, _day(F.unix_millis("rate_valid_to")))
     # The last day any interval starts or ends: later events can only fall into

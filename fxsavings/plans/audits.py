@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxsavings.config import SAVING_TYPE, TARGET_CURRENCY, materialize
+from fxsavings.config import RESULTS_TOPIC, SAVING_TYPE, TARGET_CURRENCY, materialize
 from fxsavings.functions.money import rate_value, round_saving
 from fxsavings.functions.times import utc_day
 from fxsavings.operators.asof import asof_lookup, rate_intervals
@@ -27,8 +27,9 @@ from fxsavings.plans.common import (
     savings_pairs,
 )
 from fxsavings.plans.records import late_records
+from fxsavings.plans.savings_job import RESULT, SavingsJob, names, unseen
 from fxsavings.sources.savings_table import RECORDS, SavingsTable
-from fxsavings.sources.sinks import write_result_topic
+from fxsavings.sources.sinks import audit_lines, result_records
 
 # Rates come every six hours; one that is older than this has missed an update.
 FRESH_MS = 8 * 3_600_000
@@ -108,7 +109,7 @@ def retry_overcount_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _late_savings(topics: Topics, allowance_ms: int) -> DataFrame:
     """Savings with a late order, a late quote or both, with the time of the order."""
-    pairs = savings_pairs(topics).select(*saved_columns())
+    pairs = savings_pairs(topics).select(*saved_columns(), F.col("rate_text").alias("RATE"), "pair_ts")
     for side, records in (("order", topics.orders), ("quote", topics.quotes)):
         late = late_records(records, allowance_ms).select(
             F.col("partition").alias(f"{side}_partition"), F.col("offset").alias(f"{side}_offset"), F.lit(True).alias(f"{side}_late")
@@ -127,12 +128,16 @@ def late_savings_repair(spark: SparkSession, tables_dir: str, allowance_ms: int
     return _late_savings(Topics.load(spark, tables_dir), allowance_ms).select(*_SAVED, "late_side")
 
 
-def publish_late_savings(spark: SparkSession, tables_dir: str, table: SavingsTable, topic_path: str) -> None:
-    """Publish the late savings that ``table`` lacks and add them to it; a second run finds none."""
-    late = _late_savings(Topics.load(spark, tables_dir), 31_000).select(*_SAVED, "order_ts")
-    missing = materialize(late.join(table.read().select(*RECORDS), RECORDS, "left_anti"))
-    write_result_topic(missing, topic_path)
-    table.upsert(missing)
+def publish_late_savings(spark: SparkSession, tables_dir: str, job: SavingsJob) -> None:
+    """Publish the late savings that ``job`` has not published, to all of its outputs at once.
+
+    They count as published from then on: a second run finds none, even after a stop at any moment.
+    """
+    late = _late_savings(Topics.load(spark, tables_dir), 31_000).withColumn("step", F.lit(job.tables.step + 1))
+    missing = unseen(late, job.results(), RECORDS).select(names(RESULT)).persist()
+    records = result_records(missing).withColumn("topic", F.lit(RESULTS_TOPIC))
+    job.tables.commit(add={"results": missing, "optimized-orders": records, "audit-log": audit_lines(missing)})
+    missing.unpersist()
 
 
 def _restated(topics: Topics) -> DataFrame:

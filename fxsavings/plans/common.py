@@ -57,14 +57,18 @@ def _side(envelopes: DataFrame, prefix: str, distinct: bool, message: bool = Fal
     digest = ["message"] if message else []
     if message:
         envelopes = envelopes.withColumn("message", F.md5("value"))
-    rows = joinable(decoded_view(with_decoded_payload(envelopes), *digest))
-    return rows.select(
+    return sided(with_decoded_payload(envelopes), prefix, *digest)
+
+
+def sided(decoded: DataFrame, prefix: str, *more: str) -> DataFrame:
+    """The joinable ones of ``decoded`` records, with the columns of one side of the join."""
+    return joinable(decoded_view(decoded, *more)).select(
         F.col("key"),
         F.col("partition").alias(f"{prefix}partition"),
         F.col("offset").alias(f"{prefix}offset"),
         F.col("ts").alias(f"{prefix}ts"),
         F.unix_millis("ts").alias(f"{prefix}ms"),
-        *[F.col(c).alias(f"{prefix}{c}") for c in [*PAYLOAD, *digest]],
+        *[F.col(c).alias(f"{prefix}{c}") for c in [*PAYLOAD, *more]],
     )
 
 
@@ -121,8 +125,12 @@ def convert_quotes_asof(
     ``conversion_error`` is ``bad_rate`` or ``null_amount`` for quotes that
     matched a rate but cannot be converted.
     """
-    intervals = _with_parsed_rate(rate_intervals(changes))
-    looked_up = asof_lookup(quotes, intervals, "q_currency", "q_ts", target, how=how, carry=("rate_num",))
+    return convert_quotes_in(quotes, rate_intervals(changes), target, how)
+
+
+def convert_quotes_in(quotes: DataFrame, periods: DataFrame, target: str = TARGET_CURRENCY, how: str = "inner", at: str = "q_ts") -> DataFrame:
+    """As :func:`convert_quotes_asof`, with the ``periods`` in which rates were in force; ``at`` names the time that counts."""
+    looked_up = asof_lookup(quotes, _with_parsed_rate(periods), "q_currency", at, target, how=how, carry=("rate_num",))
     return _with_conversion(looked_up)
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxsavings.config import TARGET_CURRENCY
+from fxsavings.config import TARGET_CURRENCY, shared_work_dir
 from fxsavings.functions import money
 from fxsavings.functions.times import utc_day
 from fxsavings.operators.asof import asof_lookup, rate_intervals
@@ -25,6 +25,7 @@ from fxsavings.sources.rate_changelog import (
     rate_changelog,
     undecodable_rate_changes,
 )
+from fxsavings.sources.rate_history import history_account, keep_rate_history
 from fxsavings.sources.rate_table import newest_row_per_pair, rate_table
 from fxsavings.sources.topics import distinct_records
 
@@ -55,6 +56,12 @@ def rate_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_intervals(_changes(spark, tables_dir))
 
 
+def rate_history_upkeep(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Apply the rate topic day by day to a stored history; returns what each day changed."""
+    tables = keep_rate_history(spark, path or shared_work_dir(spark, "rate-history"), rate_changelog(spark, tables_dir))
+    return history_account(tables)
+
+
 DEFAULT_INSTANT = dt.datetime(2026, 3, 15, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 

@@ -8,9 +8,11 @@ from decimal import Decimal
 
 import pytest
 from builders import at, orders, payload, quotes, rates
+from test_batch_tables import fail_on
 
 from fxsavings.config import RATE_TABLE_SCHEMA
 from fxsavings.plans import archive_load, audits, event_files, ingest, outputs, savings
+from fxsavings.plans.savings_job import SavingsJob
 from fxsavings.sources.savings_table import SavingsTable
 
 HOUR = 3_600_000
@@ -51,7 +53,7 @@ def test_lineage_explains_every_saving(spark, small_dir):
         assert abs(Decimal(r.order_amount - r.quote_amount_eur) - r.savingAmount) <= Decimal("0.00501")
 
 
-def test_late_savings_are_published_once(spark, scratch_dir):
+def test_late_savings_are_published_once(spark, scratch_dir, monkeypatch):
     order, quote = orders(), quotes()
     for i, (order_ms, quote_ms) in enumerate([(0, 0), (HOUR, HOUR), (10, HOUR + 1), (HOUR + 2, HOUR + 3), (20, 20), (HOUR + 4, HOUR + 4)]):
         order.add(1 if i in (2, 3) else i + 10, payload(i, "p", 100.0, "EUR"), at(order_ms))
@@ -62,11 +64,17 @@ def test_late_savings_are_published_once(spark, scratch_dir):
     found = {(r.order_offset, r.quote_offset): r.late_side for r in audits.late_savings_repair(spark, tables).collect()}
     assert found == {(4, 4): "both", (6, 0): "order"}
 
-    table, topic = SavingsTable(spark, f"{scratch_dir}/savings"), f"{scratch_dir}/topic"
+    job = SavingsJob(spark, f"{scratch_dir}/job")
+    for written in ("results", "optimized-orders", "audit-log"):  # a stop between any two writes
+        with monkeypatch.context() as patch:
+            fail_on(patch, job.tables, written)
+            with pytest.raises(RuntimeError):
+                audits.publish_late_savings(spark, tables, job)
+        assert SavingsJob(spark, job.tables.path).results().isEmpty()
     for _ in range(2):
-        audits.publish_late_savings(spark, tables, table, topic)
-        assert spark.read.parquet(topic).count() == 2
-        assert sorted((r.order_offset, r.savingAmount) for r in table.read().collect()) == [(4, Decimal("50.00")), (6, Decimal("40.00"))]
+        audits.publish_late_savings(spark, tables, job)
+        assert job.tables.read("optimized-orders", "key binary, value binary, topic string").count() == 2
+        assert sorted((r.order_offset, r.savingAmount) for r in job.results().collect()) == [(4, Decimal("50.00")), (6, Decimal("40.00"))]
 
 
 def test_late_and_punctual_savings_are_all_savings(spark, small_dir):

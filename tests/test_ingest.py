@@ -14,8 +14,8 @@ from fxsavings.plans.ingest import (
     rate_capture_resume,
     rejected_lines,
 )
-from fxsavings.plans.outputs import IncrementalSavings
 from fxsavings.plans.savings import order_savings
+from fxsavings.plans.savings_job import SavingsJob
 from fxsavings.sources.rate_table import rate_table
 
 # Made-up producer lines, with the usual dirt: a byte-order mark, blanks
@@ -73,18 +73,14 @@ def test_capture_resumes_after_a_stop(spark, small_dir, scratch_dir):
 
 
 def test_incremental_runs_add_up_to_one_batch(spark, small_dir, scratch_dir):
+    """The archives grow by offsets, the rates more slowly than the rest; every run starts anew over the same state."""
     topics = Topics.load(spark, small_dir)
-    job = IncrementalSavings(spark, f"{scratch_dir}/incremental")
-    # Feed the archives in three growing portions of offsets.
-    for cut in (700, 1500, None):
-        def upto(df, cut=cut):
-            return df if cut is None else df.where(F.col("offset") < cut)
-        portion = Topics(orders=upto(topics.orders), quotes=upto(topics.quotes), rates=topics.rates)
-        job.run(portion)
-        # a restart: a new job object over the same state
-        job = IncrementalSavings(spark, f"{scratch_dir}/incremental")
-    again = job.run(topics)
-    assert again.count() == 0
-    got = collections.Counter(tuple(r) for r in job.output().select("key", "orderId", "providerCode", "savingAmount").collect())
+    for cut, rate_cut in ((700, 500), (1500, 2000), (10**9, 10**9)):
+        upto = lambda df, end: df.where(F.col("offset") < end)
+        job = SavingsJob(spark, f"{scratch_dir}/incremental", rate_partitions=2)
+        job.run(Topics(upto(topics.orders, cut), upto(topics.quotes, cut), upto(topics.rates, rate_cut)))
+    assert job.run(topics).count() == 0
+    job.settle()
+    got = collections.Counter(tuple(r) for r in job.results().select("key", "orderId", "providerCode", "savingAmount").collect())
     want = collections.Counter(tuple(r) for r in order_savings(spark, small_dir).collect())
     assert got == want
