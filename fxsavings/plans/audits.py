@@ -176,3 +176,28 @@ def restate_savings(spark: SparkSession, tables_dir: str, table: SavingsTable) -
     """Put the restated savings into ``table``; those without a good rate stay as they are."""
     restated = _restated(Topics.load(spark, tables_dir)).withColumnRenamed("restated_saving", "savingAmount")
     table.upsert(materialize(restated.where(F.col("savingAmount").isNotNull()).select(*_SAVED, "order_ts")))
+
+
+def foreign_order_restatement(spark: SparkSession, tables_dir: str, target: str = TARGET_CURRENCY) -> DataFrame:
+    """Savings whose order names another currency than ``target``, restated with its amount converted.
+
+    The savings job takes every order's amount as euro.  Here the order converts like
+    a quote, at the rate in force at its own time; without a usable rate the
+    restated saving is null.
+    """
+    topics = Topics.load(spark, tables_dir)
+    foreign = savings_pairs(topics).where(F.col("o_currency") != target).select(
+        *record_columns(), "key", "o_orderId", "o_providerCode", "o_currency", "o_amount", "o_ts", "q_amount_eur", F.col("savingAmount").alias("published_saving")
+    )
+    rated = asof_lookup(foreign, rate_intervals(rate_changes(topics)), "o_currency", "o_ts", target, how="left")
+    euro = F.col("o_amount") * rate_value(F.col("rate_text"))
+    return rated.select(
+        *RECORDS,
+        "key",
+        F.col("o_orderId").alias("orderId"),
+        F.col("o_providerCode").alias("providerCode"),
+        F.col("o_currency").alias("order_currency"),
+        euro.alias("order_amount_eur"),
+        "published_saving",
+        round_saving(euro - F.col("q_amount_eur")).alias("restated_saving"),
+    )

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxsavings.config import TARGET_CURRENCY, shared_work_dir
+from fxsavings.config import ENVELOPE_COLUMNS, RATES_TOPIC, TARGET_CURRENCY, shared_work_dir
 from fxsavings.functions import money
+from fxsavings.functions.json_codec import encode_json_object
 from fxsavings.functions.times import utc_day
 from fxsavings.operators.asof import asof_lookup, rate_intervals
 from fxsavings.operators.latest import latest_by_key
@@ -104,16 +105,14 @@ def write_compacted_topic(spark: SparkSession, tables_dir: str, out_path: str) -
     rate_changelog_compact(spark, tables_dir).write.parquet(out_path)
 
 
-def capture_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest rate-table row per pair against the changelog's current rate.
+def rate_gaps(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Newest row of the rate table per pair against the current rate of the decoded changelog.
 
     ``status``: ``match``, ``differs``, ``missing_in_changelog`` or
     ``missing_in_table``.
     """
-    table_side = newest_row_per_pair(rate_table(spark, tables_dir)).select(
-        *PAIR, F.col("RATE").alias("table_rate")
-    )
-    log_side = current_rates(spark, tables_dir).select(*PAIR, F.col("RATE").alias("changelog_rate"))
+    table_side = newest_row_per_pair(table).select(*PAIR, F.col("RATE").alias("table_rate"))
+    log_side = current_rates_of(changes).select(*PAIR, F.col("RATE").alias("changelog_rate"))
     joined = table_side.join(log_side, PAIR, "full_outer")
     status = (
         F.when(F.col("table_rate").isNull(), F.lit("missing_in_table"))
@@ -124,6 +123,47 @@ def capture_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(*PAIR, "table_rate", "changelog_rate", status.alias("status"))
 
 
+def capture_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency pairs of the rate table and the rate topic, and whether their rates agree."""
+    return rate_gaps(rate_table(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def correcting_records(table: DataFrame, topic: DataFrame) -> DataFrame:
+    """The records that bring the rate topic in line with the rate table, ready to be appended to it.
+
+    Each goes to the partition of its pair's earlier records, behind its last offset;
+    a pair without any goes where its key hashes.  A pair that the table no
+    longer has gets a tombstone.  If nothing differs, there are none.
+    """
+    changes = decode_rate_changes(topic)
+    wrong = rate_gaps(table, changes).where("status <> 'match'")
+    ends = topic.groupBy("partition").agg(F.max("offset").alias("end"))
+    last, newest = topic.agg(F.max("partition"), F.max("timestamp")).first()
+    homes = changes.groupBy(*PAIR).agg(F.max("partition").alias("home"))
+    partition = F.coalesce("home", F.pmod(F.xxhash64(*PAIR), F.lit((last or 0) + 1))).cast("int")
+    placed = wrong.join(homes, PAIR, "left").withColumn("partition", partition).join(ends, "partition", "left")
+    place = F.row_number().over(Window.partitionBy("partition").orderBy(*PAIR))  # a few rows: one a currency pair at most
+    value = encode_json_object({**{c: F.col(c) for c in PAIR}, "RATE": F.col("table_rate")})
+    return placed.select(
+        *PAIR,
+        encode_json_object({c: F.col(c) for c in PAIR}).alias("key"),
+        F.when(F.col("table_rate").isNotNull(), value).alias("value"),
+        F.lit(RATES_TOPIC).alias("topic"),
+        "partition",
+        (F.coalesce("end", F.lit(-1)) + place).cast("long").alias("offset"),
+        (F.lit(newest).cast("timestamp") if newest else F.current_timestamp()).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
+def rate_resync(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
+    """Write the records that correct the rate topic to ``topic_path``, and return them."""
+    path = topic_path or f"{shared_work_dir(spark, 'rate-resync')}/{RATES_TOPIC}"
+    fixes = correcting_records(rate_table(spark, tables_dir), rate_changelog(spark, tables_dir)).persist()
+    fixes.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(path)
+    return fixes.select(*PAIR, "key", "value", "topic")
+
+
 def rate_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair: changes, deletions, distinct rate texts and the time span covered."""
     return (

@@ -8,11 +8,15 @@ from decimal import Decimal
 
 import pytest
 from builders import at, orders, payload, quotes, rates
+from pyspark.sql import functions as F
 from test_batch_tables import fail_on
 
 from fxsavings.config import RATE_TABLE_SCHEMA
 from fxsavings.plans import archive_load, audits, event_files, ingest, outputs, savings
 from fxsavings.plans.savings_job import SavingsJob
+from fxsavings.plans.rates import correcting_records, rate_gaps
+from fxsavings.sources.rate_changelog import decode_rate_changes, rate_changelog
+from fxsavings.sources.rate_table import rate_table
 from fxsavings.sources.savings_table import SavingsTable
 
 HOUR = 3_600_000
@@ -201,3 +205,29 @@ def test_publishing_writes_results_and_reports(spark, scratch_dir):
     counts = {n: spark.read.parquet(f"{out}/{n}").count() for n in ("quarantine", "excluded", "stale-conversions", "optimized-orders")}
     assert counts == {"quarantine": 0, "excluded": 1, "stale-conversions": 2, "optimized-orders": 9}
     assert spark.read.text(f"{out}/audit-log").count() == 9
+
+
+def test_foreign_orders_are_restated(spark, scratch_dir):
+    order, quote = orders(), quotes()
+    for i, currency in enumerate(("EUR", None, "USD", "eur", "GBP")):
+        order.add(i, payload(i, "p", 100.0, currency), at(i * HOUR))
+        quote.add(i, payload(i, "q", 50.0, "USD"), at(i * HOUR + 1000))
+    rate = usd((-HOUR, "0.5"), (2 * HOUR + 500, "0.6")).rate("GBP", "EUR", "x", at(-HOUR))
+    tables = write_tables(spark, f"{scratch_dir}/t", order, quote, rate)
+    found = {r.order_currency: (r.order_amount_eur, str(r.published_saving), r.restated_saving) for r in audits.foreign_order_restatement(spark, tables).collect()}
+    # The rate changes between the order in USD and its quote.
+    assert found == {"USD": (50.0, "70.00", Decimal("20.00")), "eur": (None, "70.00", None), "GBP": (None, "70.00", None)}
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_corrections_bring_the_rate_topic_in_line(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    """The topic misses its last days and one pair; another pair was deleted from the table."""
+    table = rate_table(spark, tables).where("FROM_CURRENCY <> 'GBP'")
+    topic = rate_changelog(spark, tables).where("timestamp < '2026-03-20' and not contains(cast(key as string), 'USD')")
+    fixes = correcting_records(table, topic)
+    assert fixes.count() == rate_gaps(table, decode_rate_changes(topic)).where("status <> 'match'").count() > 0
+    mended = topic.unionByName(fixes.select(topic.columns)).checkpoint()
+    assert mended.groupBy("partition", "offset").agg(F.countDistinct("key", "value").alias("n")).where("n > 1").isEmpty()
+    assert rate_gaps(table, decode_rate_changes(mended)).where("status <> 'match'").isEmpty()
+    assert correcting_records(table, mended).isEmpty()
