@@ -28,10 +28,6 @@ def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def is_number_text(text: Column) -> Column:
-    return trimmed(text).rlike(NUMBER_PATTERN)
-
-
 def rate_value(text: Column) -> Column:
     """The rate as a double, or null when the trimmed text is not a number."""
     t = trimmed(text)

@@ -290,9 +290,7 @@ def rate_forecast(
         F.max_by(F.struct("valid_from", "rate"), F.struct("offset", "partition")).alias("last"),
     )
     forecast_day = F.date_add(utc_day(F.col("last.valid_from")), 1)
-    noon = F.timestamp_millis(
-        F.unix_millis(F.to_timestamp(forecast_day)) + F.lit(43_200_000)
-    )
+    noon = F.timestamp_seconds(F.unix_date(forecast_day).cast("long") * 86_400 + 43_200)  # UTC
     trend = F.col("intercept") + F.col("slope") * _days_since(noon, origin)
     use_trend = (F.col("n") >= 3) & F.col("slope").isNotNull()
     return fit.select(

@@ -10,7 +10,6 @@ read, so a poll is repeatable and successive polls add up to one full read.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,14 +103,6 @@ class Cursor:
             microseconds=self.last_update_us
         )
 
-    def to_json(self) -> str:
-        return json.dumps({"last_update_us": self.last_update_us, "id": self.id})
-
-    @classmethod
-    def from_json(cls, text: str) -> Cursor:
-        d = json.loads(text)
-        return cls(int(d["last_update_us"]), int(d["id"]))
-
 
 def after_cursor(cursor: Cursor | None) -> Column:
     """Rows strictly after the cursor in (LAST_UPDATE, ID) order."""
