@@ -8,10 +8,13 @@ and repair the table of results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxsavings.config import RESULTS_TOPIC, SAVING_TYPE, TARGET_CURRENCY, materialize
+from fxsavings.config import RECORD_FIELDS, RESULTS_TOPIC, SAVING_TYPE, TARGET_CURRENCY, materialize
+from fxsavings.functions.json_codec import with_json_fields
 from fxsavings.functions.money import rate_value, round_saving
 from fxsavings.functions.times import utc_day
 from fxsavings.operators.asof import asof_lookup, rate_intervals
@@ -25,6 +28,7 @@ from fxsavings.plans.common import (
     record_columns,
     saved_columns,
     savings_pairs,
+    with_saving,
 )
 from fxsavings.plans.records import late_records
 from fxsavings.plans.savings_job import RESULT, SavingsJob, names, unseen
@@ -201,3 +205,45 @@ def foreign_order_restatement(spark: SparkSession, tables_dir: str, target: str
         "published_saving",
         round_saving(euro - F.col("q_amount_eur")).alias("restated_saving"),
     )
+
+
+def _by_payload_id(envelopes: DataFrame, prefix: str) -> DataFrame:
+    """One side of the join with the payload's ``orderId`` as its key; the record's own key stays as ``raw``."""
+    decoded = with_json_fields(envelopes, "value", RECORD_FIELDS, prefix="_p_").where("_p_error is null and _p_orderId is not null")
+    return decoded.select(
+        F.col("_p_orderId").alias("key"),
+        F.col("key").alias(f"{prefix}raw"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in ("partition", "offset")],
+        F.col("timestamp").alias(f"{prefix}ts"),
+        F.unix_millis("timestamp").alias(f"{prefix}ms"),
+        *[F.col(f"_p_{c}").alias(f"{prefix}{c}") for c in RECORD_FIELDS],
+    )
+
+
+def miskeyed_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Savings lost because an order and its quote name one ``orderId`` under different record keys, with the cause.
+
+    Pairs under the same 8-byte key are left out: the savings job finds those.
+    """
+    topics = Topics.load(spark, tables_dir)
+    orders = _by_payload_id(topics.orders, "o_").where("o_amount is not null")
+    quotes = convert_quotes_asof(_by_payload_id(topics.quotes, "q_").withColumnRenamed("key", "q_key"), rate_changes(topics))
+    pairs = with_saving(pair_records(orders, quotes.where("conversion_error is null"))).where("exclusion is null")
+    keys = [F.col("o_raw"), F.col("q_raw")]
+    either = lambda test: reduce(Column.__or__, map(test, keys))
+    found_anyway = F.coalesce((keys[0] == keys[1]) & (F.octet_length(keys[0]) == 8), F.lit(False))
+    cause = (
+        F.when(either(lambda k: k.isNull()), "null_key")
+        .when(either(lambda k: F.octet_length(k) != 8), "key_length")
+        .when(either(lambda k: F.hex(k).rlike("^(3[0-9]){8}$")), "text_key")
+        .otherwise("other_key")
+    )
+    return pairs.where(~found_anyway).select(
+        *record_columns(),
+        keys[0].alias("order_key"),
+        keys[1].alias("quote_key"),
+        cause.alias("cause"),
+        F.col("o_orderId").alias("orderId"),
+        F.col("o_providerCode").alias("providerCode"),
+        "savingAmount",
+    )

@@ -231,3 +231,22 @@ def test_corrections_bring_the_rate_topic_in_line(spark, request, tables):
     assert mended.groupBy("partition", "offset").agg(F.countDistinct("key", "value").alias("n")).where("n > 1").isEmpty()
     assert rate_gaps(table, decode_rate_changes(mended)).where("status <> 'match'").isEmpty()
     assert correcting_records(table, mended).isEmpty()
+
+
+def test_pairs_under_different_keys_are_found(spark, scratch_dir):
+    keys = [(1, 1), (2, b"00000002"), (3, None), (b"abc", b"abc"), (5, 6), (b"00000007", b"00000007")]
+    order, quote = orders(), quotes()
+    for i, (order_key, quote_key) in enumerate(keys):
+        order.add(order_key, payload(i, "p", 100.0, "EUR"), at(i * HOUR))
+        quote.add(quote_key, payload(i, "q", 50.0, "USD"), at(i * HOUR + 30_000)).add(quote_key, payload(i, "q", 50.0, "USD"), at(i * HOUR + 30_001))
+    order.rows.append(order.rows[1])  # stored twice: one record
+    tables = write_tables(spark, f"{scratch_dir}/t", order, quote, usd((-HOUR, "1")))
+    found = audits.miskeyed_savings(spark, tables).collect()
+    assert sorted((r.orderId, r.cause, str(r.savingAmount)) for r in found) == [(i, c, "50.00") for i, c in ((1, "text_key"), (2, "null_key"), (3, "key_length"), (4, "other_key"))]
+
+
+def test_miskeyed_pairs_are_not_published_ones(spark, small_dir):
+    identity = lambda r: (r.order_partition, r.order_offset, r.quote_partition, r.quote_offset)
+    lost = [identity(r) for r in audits.miskeyed_savings(spark, small_dir).collect()]
+    published = {identity(r) for r in audits.savings_pair_lineage(spark, small_dir).collect()}
+    assert len(set(lost)) == len(lost) > 0 and not published & set(lost)
