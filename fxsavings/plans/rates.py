@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxsavings.config import ENVELOPE_COLUMNS, RATES_TOPIC, TARGET_CURRENCY, shared_work_dir
@@ -19,7 +19,7 @@ from fxsavings.functions.json_codec import encode_json_object
 from fxsavings.functions.times import utc_day
 from fxsavings.operators.asof import asof_lookup, rate_intervals
 from fxsavings.operators.latest import latest_by_key
-from fxsavings.plans.common import Topics, current_rates_of, quote_side
+from fxsavings.plans.common import Topics, convert_quotes_asof, current_rates_of, quote_side
 from fxsavings.sources.rate_changelog import (
     DECODED_RATE_COLUMNS,
     decode_rate_changes,
@@ -345,3 +345,39 @@ def currency_conversion_paths(
     return nodes.join(found, "currency", "left").select(
         "currency", F.col("hops").cast("int"), F.col("paths").cast("long")
     )
+
+
+def cross_rates(periods: DataFrame, target: str = TARGET_CURRENCY) -> DataFrame:
+    """Each published rate to ``target`` beside the rates that other pairs imply at its time.
+
+    ``via`` is ``target`` for the reverse pair, or the currency that a route of two pairs
+    passes through.  A route counts if all its rates are in force and positive numbers.
+    """
+    positive = usable_rates(periods).where("rate > 0")
+    checked = positive.where(F.col("TO_CURRENCY") == target).select("partition", "offset", "FROM_CURRENCY", "rate", F.col("valid_from").alias("at"))
+
+    def in_force(events: DataFrame, legs: DataFrame, event: str, leg: Column, name: str) -> DataFrame:
+        """Add the rate in force at ``at`` of the one of ``legs`` whose ``leg`` equals ``event``."""
+        found = asof_lookup(events, legs.withColumns({"FROM_CURRENCY": leg, "TO_CURRENCY": F.lit(target)}), event, "at", target)
+        return found.select(*events.columns, money.rate_value(F.col("rate_text")).alias(name))
+
+    reverse = in_force(checked, positive.where(F.col("FROM_CURRENCY") == target), "FROM_CURRENCY", F.col("TO_CURRENCY"), "back")
+    reverse = reverse.select(*checked.columns, F.lit(target).alias("via"), (1 / F.col("back")).alias("implied_rate"))
+
+    first = positive.where((F.col("TO_CURRENCY") != target) & (F.col("TO_CURRENCY") != F.col("FROM_CURRENCY")))
+    pair = F.to_json(F.array(*PAIR))
+    routes = first.select("FROM_CURRENCY", F.col("TO_CURRENCY").alias("via"), pair.alias("first_pair")).distinct()
+    legs = in_force(checked.join(routes, "FROM_CURRENCY"), first, "first_pair", pair, "first_rate")
+    legs = in_force(legs, positive.where(F.col("TO_CURRENCY") == target), "via", F.col("FROM_CURRENCY"), "last_rate")
+    through = legs.select(*checked.columns, "via", (F.col("first_rate") * F.col("last_rate")).alias("implied_rate"))
+    return reverse.unionByName(through).drop("at").withColumn("ratio", F.col("rate") / F.col("implied_rate"))
+
+
+def cross_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rates to euro against those implied by other pairs, with the number of quotes converted with them."""
+    topics = Topics.load(spark, tables_dir)
+    changes = decode_rate_changes(topics.rates)
+    converted = convert_quotes_asof(quote_side(topics.quotes, distinct=True), changes).where("conversion_error is null")
+    used = converted.groupBy(F.col("rate_partition").alias("partition"), F.col("rate_offset").alias("offset")).agg(F.count("*").alias("quotes"))
+    found = cross_rates(rate_intervals(changes)).join(used, ["partition", "offset"], "left").na.fill(0, ["quotes"])
+    return found.select("partition", "offset", "FROM_CURRENCY", "via", "rate", "implied_rate", "ratio", "quotes")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import re
 
+import pytest
 from builders import at, rates
 from pyspark.sql import functions as F
 
 from fxsavings.operators.asof import rate_intervals
+from fxsavings.plans import rates as rate_jobs
 from fxsavings.plans.common import current_rates_of
 from fxsavings.plans.rates import compact_topic, rates_in_force
 from fxsavings.sources.rate_changelog import decode_rate_changes
@@ -86,3 +90,28 @@ def test_successive_polls_add_up_to_a_full_read(spark, small_dir):
         seen += [r.ID for r in rows.select("ID").collect()]
         cursor = next_cursor(rows) or cursor
     assert sorted(seen) == sorted(r.ID for r in table.select("ID").collect())
+
+
+def test_cross_rates_equal_a_comparison_of_all_periods(spark, odd_dir):
+    """Every rate to EUR against all routes, with the rates in force searched one by one."""
+    periods = rate_jobs.rate_history_intervals(spark, odd_dir).where("valid_from < '2026-03-04'")
+    number = lambda text: float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", text.strip()) else 0.0
+    rows = [(r, number(r.RATE)) for r in periods.collect()]
+    known = collections.defaultdict(list)
+    for r, rate in rows:
+        if rate > 0:
+            known[r.FROM_CURRENCY, r.TO_CURRENCY].append((r.valid_from, r.valid_to, rate))
+    at = lambda pair, t: [rate for start, end, rate in known.get(pair, ()) if start <= t and (end is None or t < end)]
+    wanted = {}
+    for r, rate in rows:
+        if r.TO_CURRENCY == "EUR" and rate > 0:
+            own = r.FROM_CURRENCY
+            for back in at(("EUR", own), r.valid_from):
+                wanted[r.partition, r.offset, "EUR"] = 1 / back
+            for a, via in list(known):
+                if a == own and via not in (own, "EUR"):
+                    for x in at((own, via), r.valid_from):
+                        for y in at((via, "EUR"), r.valid_from):
+                            wanted[r.partition, r.offset, via] = x * y
+    found = {(r.partition, r.offset, r.via): r.implied_rate for r in rate_jobs.cross_rates(periods).collect()}
+    assert found == pytest.approx(wanted) and len(found) > 0
