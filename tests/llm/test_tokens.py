@@ -3,15 +3,17 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fxsavings.llm.byte_tokens import default_ranks, tokenizer
 from fxsavings.llm.chat_format import MARKS, conversation_digests, escape, format_turn, read_turn, unescape
 from fxsavings.llm.sampled_pieces import PieceSampler, decode_pieces, default_model, encode_sampled
-from fxsavings.llm.token_counts import TokenTree, count_with_edits, redactions
+from fxsavings.llm.token_counts import TokenTree, count_with_edits, personal_data, redacted_token_counts, redactions
 from fxsavings.llm.training_order import read_sequences, slots, write_training_order
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -59,12 +61,41 @@ def test_token_tree_follows_random_edits():
 
 def test_redacted_counts(docs):
     count = lambda t: len(tokenizer(default_ranks()).encoding.encode_ordinary(t or ""))
-    found = count_with_edits(redactions(docs.drop("n_edits")), default_ranks()).collect()
+    found = count_with_edits(redactions(docs.withColumn("Edits", F.lit(1))), default_ranks()).collect()
     by_id = {r.doc_id: r for r in found}
     assert len(found) == len(TEXTS) + 2 and all(by_id[i].n_tokens == count(t) for i, t in enumerate(TEXTS))
     assert by_id[9].n_edits == 2 and by_id[9].n_tokens_edited == count("mail [removed] or [removed] now")
 
 
+def test_kept_trees_save_encoding(spark):
+    count = lambda t: len(tokenizer(default_ranks()).encoding.encode_ordinary(t))
+    texts = {1: "some plain words " * 2000, 2: "", 3: "two words"}
+    first = spark.createDataFrame([(i, t, [(5, 10, "new long text " * 100)] if i == 1 else None) for i, t in texts.items()], "id int, text string, edits array<struct<start:int,end:int,new:string>>")
+    kept = count_with_edits(first, default_ranks(), keep=True)
+    edits = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("x ").alias("new")))
+    again = {r.id: r for r in count_with_edits(kept.withColumn("edits", edits), default_ranks(), leaves_col="leaves", keep=True).collect()}
+    texts[1] = texts[1][:5] + "new long text " * 100 + texts[1][10:]
+    assert all(r.n_tokens == count(texts[i]) and r.text == "x " + texts[i] and r.n_tokens_edited == count(r.text) for i, r in again.items())
+    assert again[1].n_chars_encoded < 3000 and sum(leaf.n_chars for leaf in again[1].leaves) == len(again[1].text)
+
+
+# Made-up addresses and numbers.
+def test_personal_data_is_found_in_linear_time():
+    places = lambda t: [t[i:j] for i, j in personal_data(t)]
+    assert places("to a.b+c@x-y.example.org, @no.one or d@e and 4111 1111 1111 1111.") == ["a.b+c@x-y.example.org", "4111 1111 1111 1111"]
+    assert places("a@b.c@d.e +1 (706) 555-0100@x.y") == ["a@b.c", "+1 (706) 555-0100"] and places("") == []
+    for text in ("a" * 1_000_000, "a@" * 500_000, "1" * 1_000_000, "+1 " * 300_000):
+        start = time.process_time()
+        assert places(text) == []
+        assert time.process_time() - start < 3
+
+
+def test_redacted_token_counts(spark, small_dir):
+    rows = redacted_token_counts(spark, small_dir)
+    assert rows.columns == ["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded"]
+    assert rows.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+
+
 def test_pieces_restore_texts_and_repeat(docs):
     found = encode_sampled(docs, default_model())
     rows = found.collect()
