@@ -151,7 +151,7 @@ def write_training_order(docs: DataFrame, folder: str, ranks_path: str, length:
 
     placed = made.mapInArrow(place, "slot long, docs array<long>, tokens binary")
     shards = max(1, -(-size // per_shard))
-    by_shard = placed.repartition(shards, F.floor(F.col("slot") / per_shard)).sortWithinPartitions("slot")
+    by_shard = placed.repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
     return stage(by_shard.mapInArrow(_write_shards(folder, length, per_shard), "slot long, shard long, byte_offset long, doc_ids array<long>"), "shard-index")
 
 
