@@ -6,15 +6,16 @@ of several tables has a rotation of its own.  A query looks into the buckets of
 its ``probes`` nearest axes in every table, and the vectors found there are
 ranked by their exact cosine.
 
-Bucket contents are dealt over groups, and every bucket is split so far that a
-third of all vectors in one bucket still make parts of ``_BUCKET_ROWS`` or less.
+Bucket contents are dealt over groups.  Buckets of more than ``_BUCKET_ROWS`` vectors
+are counted first and split into parts; only their queries are copied to every part.
 Each part ranks on its own, its queries in blocks of at most ``_CELLS`` cosines, and
 compares copies of one vector only once: of equal vectors no more than the ``k + 1``
 smallest ids can be among the nearest.  Only the nearest few of each part are passed on.
 
-A query whose fullest bucket part holds fewer than ``_ENOUGH`` other ids, as in a small
-table or with a rare length, is compared with every vector of its length instead,
-in slices of ``_SLICE_ROWS`` vectors.
+A query that meets fewer than ``_ENOUGH`` other ids in the average table, as among few
+vectors or with a rare length, is compared with every vector of its length instead, in
+slices of ``_SLICE_ROWS`` vectors.  With many such queries the slices grow, up to
+``_BUCKET_ROWS``, so that the copies of the queries stay fewer than the vectors.
 
 Defined results: vectors that are null, zero or hold null or non-finite numbers
 take no part; only vectors of equal length compare; a query's own id is never
@@ -68,6 +69,10 @@ def _by_width(batch: pa.RecordBatch):
         yield int(n), rows, np.stack([batch.column(1)[int(i)].values.to_numpy() for i in rows]).astype(np.float32)
 
 
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+
+
 def _filed(batch: pa.RecordBatch, parts: list, buckets: list, rows: list, raw: list) -> pa.RecordBatch:
     """The filed rows; those of queries also name the vector they belong to."""
     rest = [batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, *range(2, batch.num_columns))]
@@ -75,23 +80,40 @@ def _filed(batch: pa.RecordBatch, parts: list, buckets: list, rows: list, raw: l
     return pa.record_batch(columns, names=["part", "bucket", "raw", "vec_id", "vector"][: len(columns)])
 
 
-def _file(query: bool, tables: int, probes: int, splits: int, groups: int):
+def _buckets(unit: np.ndarray, tables: int, probes: int):
+    """For each table, the buckets that the rows probe; no two lengths or tables share one."""
+    n = unit.shape[1]  # padded to less than 2 * n, which has less than 4 * n signed axes
+    for table in range(tables):
+        yield (n * tables + table) * 4 * n + nearest_axes(unit, table, probes)
+
+
+def _count_buckets(tables: int):
+    """``bucket, rows`` of every batch."""
+
+    def count(batches):
+        for batch in batches:
+            for _, _, x in _by_width(batch):
+                found = [np.unique(b, return_counts=True) for b in _buckets(_unit(x), tables, 1)]
+                yield pa.record_batch([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], names=["bucket", "rows"])
+
+    return count
+
+
+def _file(query: bool, tables: int, probes: int, splits: dict[int, int], groups: int):
     """Deal vectors to the buckets of their nearest axes."""
 
     def deal(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for n, own, x in _by_width(batch):
-                unit = x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
                 raw = [r.tobytes() for r in x]
                 out: list[list] = [[], [], [], []]
-                for table in range(tables):
-                    axes = nearest_axes(unit, table, probes if query else 1)
-                    for k, row in enumerate(axes.tolist()):
-                        for split in range(splits) if query else [int(ids[own[k]]) % splits]:
-                            for axis in row:
-                                bucket = ((n * tables + table) * 2 * n + axis) * splits + split
-                                for column, v in zip(out, (bucket % groups, bucket, int(own[k]), raw[k])):
+                for probed in _buckets(_unit(x), tables, probes if query else 1):
+                    for k, row in enumerate(probed.tolist()):
+                        for bucket in row:
+                            parts = splits.get(bucket, 1)
+                            for split in range(parts) if query else [int(ids[own[k]]) % parts]:
+                                for column, v in zip(out, ((bucket + split) % groups, bucket << 24 | split, int(own[k]), raw[k])):
                                     column.append(v)
                 yield _filed(batch, *out)
 
@@ -128,7 +150,7 @@ def _first_copies(ids: np.ndarray, raw: pa.Array, k: int) -> np.ndarray:
 
 
 def _rank(k: int, cells: int = _CELLS):
-    """Within each bucket, the ``k`` nearest candidates of every query, and how many ids it met."""
+    """Within each bucket, the ``k`` nearest candidates of every query; the first row says how many ids it met."""
 
     def by_bucket(table: pa.Table):
         bucket = table["bucket"].to_numpy()
@@ -169,8 +191,9 @@ def _rank(k: int, cells: int = _CELLS):
                     score = (x[other] * y[q]).sum(axis=1) / (lengths[other] * own_lengths[q])
                     best = np.lexsort((ids[other], -score))
                     best = best[np.sort(np.unique(ids[other[best]], return_index=True)[1])[:k]]
-                    for column, v in zip(out, (own[q], vectors[places[q]], met[q])):
+                    for column, v in zip(out, (own[q], vectors[places[q]])):
                         column += [int(v)] * len(best)
+                    out[2] += [int(met[q]), *[0] * (len(best) - 1)][: len(best)]
                     out[3] += ids[other[best]].tolist()
                     out[4] += score[best].tolist()
         kinds = {"query_id": pa.int64(), "vector": pa.int64(), "met": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
@@ -186,10 +209,10 @@ def _usable(vector: str) -> Column:
 
 
 def _nearest(found: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The ``k`` nearest ids for each value of ``keys``, and the most ids met in one part."""
-    once = found.groupBy(*keys, "vec_id").agg(F.max("score").alias("score"), F.max("met").alias("met"))
+    """The ``k`` nearest ids for each value of ``keys``, and how many ids it met in all buckets."""
+    once = found.groupBy(*keys, "vec_id").agg(F.max("score").alias("score"), F.sum("met").alias("met"))
     own = Window.partitionBy(*keys)
-    ranked = once.withColumn("met", F.max("met").over(own)).withColumn("rank", F.row_number().over(own.orderBy(F.desc("score"), "vec_id")))
+    ranked = once.withColumn("met", F.sum("met").over(own)).withColumn("rank", F.row_number().over(own.orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k)
 
 
@@ -199,10 +222,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     Both inputs have ``vec_id`` and ``embedding``.  Ties go to the smaller id.
     """
     usable = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where(F.col("vec_id").isNotNull() & _usable("embedding"))
-    vectors, queries = usable(vectors), usable(queries).withColumn("vector", F.xxhash64("embedding"))
+    vectors, queries = usable(vectors), usable(queries).withColumn("vector", F.xxhash64("embedding")).dropDuplicates(["vec_id", "vector"])
     sizes = {r[0]: r[1] for r in vectors.groupBy(F.size("embedding")).count().collect()}
     n, width = sum(sizes.values()), max(sizes, default=1)
-    splits = 1 + n // (3 * _BUCKET_ROWS)  # enough even if a third of all vectors share a bucket
+    splits = {}
+    if n > _BUCKET_ROWS:  # otherwise no bucket holds as many
+        counted = vectors.mapInArrow(_count_buckets(tables), "bucket long, rows long").groupBy("bucket").agg(F.sum("rows").alias("rows"))
+        splits = {r[0]: -(-r[1] // _BUCKET_ROWS) for r in counted.where(F.col("rows") > _BUCKET_ROWS).collect()}  # one for each axis at most
     groups = 1 + n * tables * (4 * width + 16) // _GROUP_BYTES
 
     def search(deal, *how) -> DataFrame:
@@ -211,11 +237,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         return filed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_rank(k), "query_id long, vector long, met long, vec_id long, score double")
 
     found = stage(_nearest(search(_file, tables, probes, splits, groups), ["query_id", "vector"], k), "near-vectors").drop("rank")
-    served = found.where(F.col("met") >= _ENOUGH).select(F.col("query_id").alias("vec_id"), "vector").distinct()
+    served = found.where(F.col("met") >= _ENOUGH * tables).select(F.col("query_id").alias("vec_id"), "vector").distinct()
     queries = queries.join(served, ["vec_id", "vector"], "left_anti").select("vec_id", "embedding", "vector")
     slices, at = {}, 0
-    for size in sorted(r[0] for r in queries.select(F.size("embedding")).distinct().collect() if r[0] in sizes):
-        slices[size] = range(at, at := at + 1 + sizes[size] // _SLICE_ROWS)
+    for size, asked in sorted((r[0], r[1]) for r in queries.groupBy(F.size("embedding")).count().collect() if r[0] in sizes):
+        parts = 1 + max(sizes[size] // _BUCKET_ROWS, min(sizes[size] // _SLICE_ROWS, sizes[size] // asked))
+        slices[size] = range(at, at := at + parts)
     if slices:
         vectors = vectors.where(F.size("embedding").isin(list(slices)))
         found = found.unionByName(search(_slice, slices))

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 from fxsavings.llm.decontamination import leaked_items, without_leaks
-from fxsavings.llm import main_text
+from fxsavings.llm import main_text, nearest
 from fxsavings.llm.main_text import main_texts, page_blocks
-from fxsavings.llm.nearest import _rank, nearest_neighbours
+from fxsavings.llm.nearest import _rank, nearest_neighbours, sampled_neighbours
 from fxsavings.llm.quality import fit, document_features, good_documents, quality_scores
 
 
@@ -73,6 +73,30 @@ def test_nearest_vectors(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_hashing_alone_finds_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_slice", None)  # no search in full
+    monkeypatch.setattr(nearest, "_BUCKET_ROWS", 150)  # large buckets are split
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(300, 32))
+    x = (np.repeat(centres, 10, axis=0) + 0.4 * rng.normal(size=(3000, 32))).astype(np.float32)
+    x[1:3000:3] = x[1]  # copies: a third of all
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0")).collect()
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 3000, 50):
+        score = np.round(unit @ unit[q], 9)
+        score[q] = -2
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.lexsort((np.arange(3000), -score))[:5].tolist()))
+    assert len(found) == 300 and hits / 300 >= 0.9
+
+
+def test_sampled_neighbours(spark, small_dir):
+    found = sampled_neighbours(spark, small_dir)
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert found.where("query_id % 50 <> 0 or vec_id = query_id or rank > 5").count() == 0 < found.count()
+
+
 def _bucket(ids, x):
     return pa.table({"bucket": np.zeros(len(ids), np.int64), "vec_id": np.array(ids, np.int64), "vector": np.arange(len(ids)), "raw": pa.array([r.tobytes() for r in x.astype(np.float32)], pa.binary())})
 
