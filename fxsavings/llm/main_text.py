@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -42,10 +43,12 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^
 _BLANK = re.compile(r"\s+")
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MAIN = {"article", "main"}
-_RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "math", "object"}
+_RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "object", "annotation", "annotation-xml"}
 _DROPPED = _RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "figcaption"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Formulas stand in the line of their text.
+_INLINE |= {"annotation", "annotation-xml", "math", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 # Names in class, id or role that mark a part of the page other than its text.
 _ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 _ASIDE |= {"ad-banner", "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent", "cookie-notice", "main-menu", "main-nav", "nav-menu", "page-footer", "page-header", "related-posts", "share-buttons", "side-bar", "site-footer", "site-header", "site-nav", "social-links", "widget-area"}
@@ -65,6 +68,7 @@ def _all_blocks(html: str, keep_articles: bool = False) -> tuple[list[tuple[str,
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, dropped, main
+    n_open: Counter[str] = Counter()
     at, dropped, main, declared, hidden = 0, False, False, False, False
 
     def flush():
@@ -87,13 +91,16 @@ def _all_blocks(html: str, keep_articles: bool = False) -> tuple[list[tuple[str,
         elif name == "br" and not dropped:
             parts.append(" ")
         if found[1]:
-            if any(t[0] == name for t in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+            if n_open[name]:
+                closed = None
+                while closed != name:
+                    closed = open_tags.pop()[0]
+                    n_open[closed] -= 1
                 _, dropped, main = open_tags[-1] if open_tags else ("", False, False)
         elif name not in _VOID and not found[0].endswith("/>"):
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()
+                n_open["p"] -= 1
             inside = main or name in _MAIN
             # The header of an article holds its title.
             off = name in _DROPPED and not (main and name in ("header", "figcaption"))
@@ -106,6 +113,7 @@ def _all_blocks(html: str, keep_articles: bool = False) -> tuple[list[tuple[str,
                 at = end.end() if end else len(html)
                 continue
             open_tags.append((name, off, inside))
+            n_open[name] += 1
             dropped, main = off, inside
             declared |= inside and not off
     flush()
@@ -196,7 +204,7 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """Every row of ``pages`` without its html, as struct ``row``, and its main ``text``."""
     name = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     rest = [c for c in pages.columns if c != html_col]
-    keyed = pages.select(F.xxhash64(name).alias("host"), F.xxhash64(url_col).alias("own"), F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(html_col).cast("string").alias("html"))
+    keyed = pages.select(F.xxhash64(name).alias("host"), F.xxhash64(url_col, html_col).alias("own"), F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(html_col).cast("string").alias("html"))
     sizes = pages.select(F.xxhash64(name).alias("host")).groupBy("host").count()
     # Written out, so that Spark knows its size before it deals out any page for the join.
     large = stage(sizes.where(F.col("count") > _HOST_PAGES).select("host", F.ceil(F.col("count") / _HOST_PAGES).alias("splits")), "large-hosts")

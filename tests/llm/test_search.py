@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 
 from fxsavings.llm.decontamination import leaked_items, without_leaks
 from fxsavings.llm import main_text, nearest
-from fxsavings.llm.main_text import main_texts, page_blocks
+from fxsavings.llm.main_text import main_texts, page_blocks, page_texts
 from fxsavings.llm.nearest import _rank, nearest_neighbours, sampled_neighbours
 from fxsavings.llm.quality import fit, document_features, good_documents, quality_scores
 
@@ -150,6 +151,17 @@ def test_page_blocks():
     assert page_blocks("plain <b>text") == [("plain text", False)]
 
 
+def test_formulas_stay_in_their_line():
+    page = "<article><p>As <math><semantics><msup><mi>x</mi><mn>2</mn></msup><annotation>x^2</annotation></semantics></math> grows</p></article>"
+    assert page_blocks(page) == [("As x2 grows", True)]
+
+
+def test_unclosed_and_stray_tags_take_linear_time():
+    start = time.process_time()
+    assert page_blocks("<div>" * 200_000 + "text" + "</section>" * 200_000) == [("text", False)]
+    assert time.process_time() - start < 10
+
+
 def test_only_whole_names_drop_an_element():
     texts = lambda page: [t for t, _ in page_blocks(page)]
     assert texts('<div class="no-sidebar"><article><div class="article-header">Title</div>text</article></div>') == ["Title", "text"]
@@ -172,6 +184,14 @@ def test_site_boilerplate_goes_and_articles_stay(spark):
     assert texts[10] == texts[13] == "the same long passage in every single article here" and texts[20] == texts[21] == ""
 
 
+def test_page_texts(spark, small_dir):
+    found = page_texts(spark, small_dir)
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    assert found.where("text is null or n_chars <> length(text)").count() == 0
+    assert found.count() == spark.read.parquet(f"{small_dir}/pages.parquet").count()
+    assert main_texts(spark.read.parquet(f"{small_dir}/pages.parquet").limit(0)).count() == 0
+
+
 def test_repeats_are_counted_over_the_whole_host(spark, monkeypatch):
     monkeypatch.setattr(main_text, "_HOST_PAGES", 4)
     monkeypatch.setattr(main_text, "_GROUP_PAGES", 4)
