@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+from explained import plan_text
 from pyspark.sql import functions as F
 
 from fxsavings.plans import outputs, rates, records, savings
@@ -123,3 +124,9 @@ def test_latest_saving_table_does_not_depend_on_batch_split(spark, small_dir):
     second = rows.where(F.col("pair_ts") >= F.lit(cut))
     merged = outputs.merge_latest(outputs.merge_latest(None, first), second)
     assert sorted(tuple(r) for r in merged.collect()) == whole
+
+
+def test_fanout_broadcasts_only_the_keys_it_names(spark, small_dir):
+    """Decoded records look small to Spark, whatever their number."""
+    plan = plan_text(savings.join_fanout_by_key(spark, small_dir))
+    assert plan.count("BroadcastExchange") == 1 and plan.count("SortMergeJoin") == 1
