@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import collections
 import json
 import struct
 
 import pytest
 from builders import T0, orders, payload
+from explained import plan_text
 from pyspark.sql import functions as F
 
-from fxsavings.functions.json_codec import encode_json_object
+from fxsavings.config import RECORD_FIELDS
+from fxsavings.functions.json_codec import encode_json_object, with_json_fields
 from fxsavings.functions.keys import is_digit_text_key, key_from_long, long_from_key
 from fxsavings.plans.records import encode_order_values
 from fxsavings.sources.topics import decode_records, quarantined_records
@@ -133,3 +136,17 @@ def test_result_json_keeps_two_decimals(spark):
         '{"orderId":1,"providerCode":"X","savingAmount":6.40}',
         '{"orderId":2,"providerCode":null,"savingAmount":-17.00}',
     ]
+
+
+def test_usual_and_unusual_spelling_decode_alike(spark):
+    """Each made-up value as usual, and with a space before it; the plan reads the usual ones with from_json."""
+    order = '{"orderId":%s,"providerCode":"%s","amount":%s,"currency":"EUR"}'
+    numbers = [("0", "0"), ("1", "0.1"), ("12", "123456789.123456"), ("-3", "-0.0"), ("007", "1"), ("1", "01.5"), ("1", "1e3"), ("9" * 18, "5."), ("9" * 19, "2")]
+    values = [order % (i, "p", a) for i, a in numbers] + [order % (1, t, 2) for t in ("", "a b", "\\n", "\\", "é", "x" * 900, '"', "{}")]
+    rows = spark.createDataFrame([(n, (space + v).encode()) for n, v in enumerate(values) for space in ("", " ")], "n int, value binary")
+    decoded = with_json_fields(rows, "value", RECORD_FIELDS, prefix="p_")
+    assert "from_json" in plan_text(decoded) or "jsontostructs" in plan_text(decoded)
+    found = collections.defaultdict(list)
+    for r in decoded.drop("value").collect():
+        found[r.n].append(str(r))
+    assert all(a == b for a, b in found.values())
