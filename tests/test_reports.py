@@ -6,6 +6,8 @@ import collections
 import math
 
 import pandas as pd
+from builders import at, orders
+from explained import plan_text
 from pyspark.sql import functions as F
 
 from fxsavings.plans import records, savings
@@ -132,3 +134,11 @@ def test_outlier_flags_match_brute_force(spark):
             z = 0.6745 * (s - med) / mad if mad > 0 else None
             assert got[i] == bool(len(g) >= 20 and z is not None and abs(z) > 3.5)
     assert got[40] and got[41]
+
+
+def test_earlier_times_do_not_gather_a_topic_partition_in_one_task(spark):
+    """The newest times of two earlier records, made up for the test."""
+    earlier = spark.createDataFrame([("orders", 0, 10**13), ("orders", 1, 0)], "topic string, partition int, newest_ms long")
+    topic = orders().add(1, None, at(0), partition=0).add(2, None, at(0), partition=1).frame(spark)
+    late = records.late_records(topic, earlier=earlier)
+    assert "BroadcastHashJoin" in plan_text(late) and [r.partition for r in late.collect()] == [0]
