@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import collections
+
 import pytest
 from builders import at, orders, payload, quotes, rates
+from pyspark.sql import functions as F
 
 from fxsavings.plans.common import Topics
-from fxsavings.plans.publication import publication, publish_savings, published_totals
+from fxsavings.plans.publication import publication, publish_savings, published_totals, savings_by_day
 from fxsavings.plans.rates import rate_history_intervals
 from fxsavings.plans.savings import savings_daily_totals
 from fxsavings.sources.batch_tables import BatchTables
@@ -81,3 +84,12 @@ def test_rate_history_goes_on_after_a_stop(spark, request, scratch_dir, tables):
     days = sorted(history_account(history).collect())
     assert len(days) == len({r.day for r in days}) > 3
     assert all(b.open_after == a.open_after + b.opened - b.closed for a, b in zip(days, days[1:]))
+
+
+def test_savings_to_publish_are_sorted_by_day(spark, small_dir):
+    """Days that come in order within a task can be skipped when another day is read."""
+    placed = savings_by_day(Topics.load(spark, small_dir)).select(F.spark_partition_id(), "day").collect()
+    by_task = collections.defaultdict(list)
+    for task, day in placed:
+        by_task[task].append(day)
+    assert placed and all(days == sorted(days) for days in by_task.values())
