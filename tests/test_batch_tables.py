@@ -6,6 +6,7 @@ import collections
 
 import pytest
 from builders import at, orders, payload, quotes, rates
+from explained import plan_text
 from pyspark.sql import functions as F
 
 from fxsavings.plans.common import Topics
@@ -32,6 +33,12 @@ def test_many_batches_need_few_folders(spark, scratch_dir):
     assert again.read("none", "id long").collect() == []
 
 
+def test_joins_with_a_table_not_yet_written_are_left_out(spark, scratch_dir):
+    nothing = BatchTables(spark, scratch_dir).read("none", "id long")
+    rest = spark.range(3).join(nothing, "id", "left_anti")
+    assert "Join" not in plan_text(rest) and rest.count() == 3
+
+
 def fail_on(patch, tables, name):
     """The next write of one table stops the job, after others were written."""
     write = tables._write
