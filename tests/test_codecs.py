@@ -150,3 +150,12 @@ def test_usual_and_unusual_spelling_decode_alike(spark):
     for r in decoded.drop("value").collect():
         found[r.n].append(str(r))
     assert all(a == b for a, b in found.values())
+
+
+def test_decimal_fields(spark):
+    """Amounts as a result topic holds them, and made-up other spellings."""
+    texts = ['{"s":6.40}', '{"s":-17.00}', '{"s":12345678901.25}', '{"s": 0.05}', '{"s":"1.5"}', '{"s":null}', '{"s":true}']
+    rows = spark.createDataFrame([(n, t.encode()) for n, t in enumerate(texts)], "n int, value binary")
+    found = with_json_fields(rows, "value", {"s": "decimal"}, prefix="p_").orderBy("n").collect()
+    assert [str(r.p_s) for r in found[:6]] == ["6.40", "-17.00", "12345678901.25", "0.05", "1.50", "None"]
+    assert [r.p_error for r in found] == [None] * 6 + ["bad_type"]
