@@ -33,6 +33,20 @@ def test_many_batches_need_few_folders(spark, scratch_dir):
     assert again.read("none", "id long").collect() == []
 
 
+def test_rows_written_ahead_belong_to_a_table_after_the_commit(spark, scratch_dir):
+    """Seven folders without a column are merged with one that has it."""
+    tables = BatchTables(spark, scratch_dir)
+    for n in range(7):
+        tables.commit(add={"all": spark.range(n, n + 1)})
+    folders = tables.write({"all": spark.range(7, 8).selectExpr("id", "'x' as note")})
+    schema = "id long, note string"
+    assert tables.read("all", schema).count() == 7
+    assert [tuple(r) for r in tables.written(folders["all"], schema).collect()] == [(7, "x")]
+    tables.commit(add=folders)
+    assert len(tables.folders("all")) == 1
+    assert {tuple(r) for r in tables.read("all", schema).collect()} == {(n, "x" if n == 7 else None) for n in range(8)}
+
+
 def test_joins_with_a_table_not_yet_written_are_left_out(spark, scratch_dir):
     nothing = BatchTables(spark, scratch_dir).read("none", "id long")
     rest = spark.range(3).join(nothing, "id", "left_anti")
